@@ -137,9 +137,9 @@ def _json_struct(col: Column, names: list[str], extra: dict[str, str] | None = N
     return F.from_json(col, ", ".join(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def _not_an_object(raw: Column, parsed: Column) -> Column:
+def _not_an_object(raw: Column, keys: Column, parsed: Column) -> Column:
     """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object."""
-    return raw.isNull() | F.json_object_keys(raw).isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
+    return raw.isNull() | keys.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
 
 
 # Order JSON: field names as produced.
@@ -155,16 +155,16 @@ def decode_order_lines(lines: DataFrame) -> Decoded:
     or numeric text as a double; other text gives the default.  The order time
     must be an ISO local date-time, read as UTC.
     """
-    raw = F.col("line")
-    j = _json_struct(raw, ORDER_FIELDS)
-    keys = F.json_object_keys(raw)
+    parsed = lines.select("seq", "arrival_ts", "line", _json_struct(F.col("line"), ORDER_FIELDS).alias("_j"),
+                          F.json_object_keys("line").alias("_keys"))
+    raw, j, keys = F.col("line"), F.col("_j"), F.col("_keys")
     q_num = j["quantity"].try_cast("double")
     quantity = F.coalesce(q_num.try_cast("int"), F.lit(0))
     price = F.coalesce(j["price"].try_cast("double"), F.lit(0.0))
     order_text = F.coalesce(j["order_time"], F.lit("unknown"))
     order_time = iso_local_to_ts(order_text)
     missing = F.size(F.array_except(F.array(*[F.lit(n) for n in ORDER_FIELDS]), F.coalesce(keys, F.array().cast("array<string>")))) > 0
-    tagged = lines.select(
+    tagged = parsed.select(
         "seq", "arrival_ts", "line",
         F.coalesce(j["order_id"], F.lit("unknown")).alias("order_id"),
         F.coalesce(j["customer_id"], F.lit("unknown")).alias("customer_id"),
@@ -173,7 +173,7 @@ def decode_order_lines(lines: DataFrame) -> Decoded:
         price.alias("price"),
         order_time.alias("order_time"),
         _first_failure([
-            (_not_an_object(raw, j), "not a JSON object"),
+            (_not_an_object(raw, keys, j), "not a JSON object"),
             (missing, "a field is absent"),
             (order_time.isNull(), "order_time is not an ISO local date-time"),
         ]).alias(REASON),
@@ -194,17 +194,18 @@ def decode_behavior_records(records: DataFrame) -> Decoded:
     present non-null 64-bit integers (text of digits counts); the other fields
     are text, NULL when absent or null.
     """
-    raw = F.col("value")
-    j = _json_struct(raw, BEHAVIOR_FIELDS)
-    keys = F.json_object_keys(raw)
+    parsed = records.select("kafka_partition", "kafka_offset", "value",
+                            _json_struct(F.col("value"), BEHAVIOR_FIELDS).alias("_j"),
+                            F.json_object_keys("value").alias("_keys"))
+    raw, j, keys = F.col("value"), F.col("_j"), F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in BEHAVIOR_FIELDS]))) > 0
     user, ts = strict_long(j["userId"]), strict_long(j["timestamp"])
-    tagged = records.select(
+    tagged = parsed.select(
         "kafka_partition", "kafka_offset", "value",
         user.alias("userId"), j["itemId"].alias("itemId"), j["categoryId"].alias("categoryId"),
         j["behavior"].alias("behavior"), ts.alias("timestamp"),
         _first_failure([
-            (_not_an_object(raw, j), "not a JSON object"),
+            (_not_an_object(raw, keys, j), "not a JSON object"),
             (unknown, "unknown field"),
             (j["userId"].isNull(), "userId is missing"),
             (user.isNull(), "userId is not a 64-bit integer"),
@@ -225,13 +226,16 @@ def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
     unknown fields are ignored, integers may be quoted.  A value that is NULL,
     empty, not one JSON object, or whose integer field holds anything but an
     integer is refused.  ``time_field`` (epoch milliseconds) becomes the
-    instant ``time_column``.
+    instant ``time_column``.  ``keep`` names further record columns to carry.
     """
-    raw = F.col("value")
     text_names = [n for n, k in fields if k != "map"]
     maps = {n: "map<string,string>" for n, k in fields if k == "map"}
-    j = _json_struct(raw, text_names, maps)
-    cols, checks = [], [(_not_an_object(raw, j), "not a JSON object")]
+    carried = list(KAFKA_KEYS) + [c for c in keep if c not in KAFKA_KEYS and c != "value"]
+    # Parse once into a column; later expressions read its fields.
+    parsed = records.select(*carried, "value", _json_struct(F.col("value"), text_names, maps).alias("_j"),
+                            F.json_object_keys("value").alias("_keys"))
+    j = F.col("_j")
+    cols, checks = [], [(_not_an_object(F.col("value"), F.col("_keys"), j), "not a JSON object")]
     for name, kind in fields:
         if kind == "long":
             v = strict_long(j[name])
@@ -242,9 +246,8 @@ def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
         else:
             v = j[name]
         cols.append(v.alias(name))
-    out = list(KAFKA_KEYS) + list(keep) + [n for n, _ in fields]
-    tagged = records.select(*KAFKA_KEYS, *[c for c in keep if c not in KAFKA_KEYS], "value", *cols,
-                            _first_failure(checks).alias(REASON))
+    tagged = parsed.select(*carried, "value", *cols, _first_failure(checks).alias(REASON))
+    out = carried + (["value"] if "value" in keep else []) + [n for n, _ in fields]
     if time_field:
         tagged = tagged.withColumn(time_column, epoch_millis_to_ts(time_field))
         out.append(time_column)

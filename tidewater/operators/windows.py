@@ -60,9 +60,9 @@ def hopping_from_steps(df: DataFrame, event_ms: Column | str, step_ms: int, size
         seen = (df.select(*keys, step, value.alias("_v")).where(F.col("_v").isNotNull())
                 .distinct().select(*keys, starts, "_v")
                 .groupBy(*keys, "_start_step").agg(F.count_distinct("_v").alias(name)))
-        windows = windows.join(seen, [windows[k].eqNullSafe(seen[k]) for k in keys + ["_start_step"]], "left")
-        for k in keys + ["_start_step"]:
-            windows = windows.drop(seen[k])
+        seen = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys + ["_start_step"]], name)
+        condition = [windows[k].eqNullSafe(seen[f"_s_{k}"]) for k in keys + ["_start_step"]]
+        windows = windows.join(seen, condition, "left").drop(*[f"_s_{k}" for k in keys + ["_start_step"]])
         windows = windows.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
     kind = "timestamp_ntz" if ntz else "timestamp"
     start = F.timestamp_millis(F.col("_start_step") * step_ms)
