@@ -71,6 +71,8 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
     probabilities = [i / n for i in range(1, n)]
     cuts = keyed.approxQuantile("_order_value", probabilities, 0.25 / n) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(BUCKET, F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=BUCKET, handleInvalid="keep")
     return bucketizer.transform(keyed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_order_value")
 
