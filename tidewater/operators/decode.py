@@ -129,17 +129,29 @@ CORRUPT = "_corrupt_record"
 
 
 def _json_struct(col: Column, names: list[str], extra: dict[str, str] | None = None) -> Column:
-    """Parse with every field as text (numbers keep their JSON text) plus a corrupt-record column."""
+    """Parse with every field as text (numbers keep their JSON text).
+
+    Text fields accept any JSON value, so a value that is one JSON object
+    always parses.  Typed fields (``extra``, such as a map) can fail on a
+    valid object; only then is a corrupt-record column added to detect it,
+    because it makes parsing markedly slower.
+    """
     fields = [f"`{n}` string" for n in names]
     for n, t in (extra or {}).items():
         fields.append(f"`{n}` {t}")
+    if not extra:
+        return F.from_json(col, ", ".join(fields))
     fields.append(f"`{CORRUPT}` string")
     return F.from_json(col, ", ".join(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def _not_an_object(raw: Column, keys: Column, parsed: Column) -> Column:
-    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object."""
-    return raw.isNull() | keys.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
+def _not_an_object(raw: Column, keys: Column, parsed: Column, typed: bool = False) -> Column:
+    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object.
+
+    ``json_object_keys`` is NULL exactly when the text is not one JSON object.
+    """
+    bad = raw.isNull() | keys.isNull() | parsed.isNull()
+    return bad | parsed[CORRUPT].isNotNull() if typed else bad
 
 
 # Order JSON: field names as produced.
@@ -235,7 +247,7 @@ def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
     parsed = records.select(*carried, "value", _json_struct(F.col("value"), text_names, maps).alias("_j"),
                             F.json_object_keys("value").alias("_keys"))
     j = F.col("_j")
-    cols, checks = [], [(_not_an_object(F.col("value"), F.col("_keys"), j), "not a JSON object")]
+    cols, checks = [], [(_not_an_object(F.col("value"), F.col("_keys"), j, typed=bool(maps)), "not a JSON object")]
     for name, kind in fields:
         if kind == "long":
             v = strict_long(j[name])

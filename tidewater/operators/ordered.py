@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -111,6 +112,10 @@ def prefix_aggregate(df: DataFrame, partition_cols: list[str], order_cols: list[
     staged = df
     for a in aggregates:
         staged = staged.withColumn(f"_v_{a.name}", a.value)
+    # The input is read three times (bucket boundaries, per-bucket totals,
+    # the final pass); keep it once instead of recomputing upstream work.
+    # Lost blocks are recomputed from lineage.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     staged = with_order_bucket(staged, order_cols, buckets)
     keys = list(partition_cols) + [BUCKET]
 
