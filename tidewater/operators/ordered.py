@@ -101,13 +101,15 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
 
 
 def prefix_aggregate(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                     aggregates: list[Running], buckets: int | None = None) -> DataFrame:
+                     aggregates: list[Running], buckets: int | None = None, persist: bool = True) -> DataFrame:
     """Add running aggregates over ``order_cols`` within ``partition_cols``.
 
     ``inclusive`` aggregates cover rows up to and including the current one;
     exclusive ones cover strictly earlier rows (NULL for the first row, as a
     ``count`` gives 0).  ``order_cols`` must order the rows of a partition
-    totally (include a unique column).
+    totally (include a unique column).  With ``persist`` the input is kept
+    (memory and disk) for its three reads; pass ``False`` when the caller
+    already holds it, as a streaming micro-batch does.
     """
     staged = df
     for a in aggregates:
@@ -115,7 +117,8 @@ def prefix_aggregate(df: DataFrame, partition_cols: list[str], order_cols: list[
     # The input is read three times (bucket boundaries, per-bucket totals,
     # the final pass); keep it once instead of recomputing upstream work.
     # Lost blocks are recomputed from lineage.
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     staged = with_order_bucket(staged, order_cols, buckets)
     keys = list(partition_cols) + [BUCKET]
 
