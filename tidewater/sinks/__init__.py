@@ -75,11 +75,13 @@ def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
 
 
 def append_bucketed(df: DataFrame, table: str, bucket_by: str, buckets: int, sort_by: list[str],
-                    batch_id: int | None = None) -> None:
+                    batch_id: int | None = None, path: str | None = None) -> None:
     """Append to a table that keeps duplicates, hashed into ``buckets`` buckets and sorted in each.
 
-    The table is created on first use.  With ``batch_id`` the rows go to that
-    batch's partition, which a replay overwrites instead of appending twice.
+    The table is created on first use (at ``path`` when given, else in the
+    warehouse).  With ``batch_id`` the rows go to that batch's partition,
+    which a replay overwrites instead of appending twice.  Later joins and
+    aggregations on ``bucket_by`` read the buckets without a shuffle.
     """
     spark = df.sparkSession
     rows = df if batch_id is None else df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -87,6 +89,8 @@ def append_bucketed(df: DataFrame, table: str, bucket_by: str, buckets: int, sor
         writer = rows.limit(0).write.format("parquet").bucketBy(buckets, bucket_by).sortBy(*sort_by)
         if batch_id is not None:
             writer = writer.partitionBy("batch_id")
+        if path:
+            writer = writer.option("path", path)
         writer.saveAsTable(table)
     if batch_id is None:
         rows.write.insertInto(table)
