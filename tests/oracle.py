@@ -44,7 +44,7 @@ def _norm(v):
 def normalised(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
     out = df[cols].copy()
     for c in cols:
-        out[c] = out[c].map(_norm)
+        out[c] = pd.Series([_norm(v) for v in out[c].astype(object)], index=out.index, dtype=object)
     return out.sort_values(cols, na_position="first").reset_index(drop=True)
 
 
