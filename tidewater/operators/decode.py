@@ -125,33 +125,25 @@ def decode_key_value_lines(lines: DataFrame) -> Decoded:
 # JSON
 # ---------------------------------------------------------------------------
 
-CORRUPT = "_corrupt_record"
+def _with_json_fields(df: DataFrame, raw: str, names: list[str], carried: list[str]) -> DataFrame:
+    """Parse ``raw`` once: each named field as text (numbers and nested values keep their JSON text).
 
-
-def _json_struct(col: Column, names: list[str], extra: dict[str, str] | None = None) -> Column:
-    """Parse with every field as text (numbers keep their JSON text).
-
-    Text fields accept any JSON value, so a value that is one JSON object
-    always parses.  Typed fields (``extra``, such as a map) can fail on a
-    valid object; only then is a corrupt-record column added to detect it,
-    because it makes parsing markedly slower.
+    ``json_tuple`` is a generator, so the parse runs once per row and filters
+    on the fields stay above it instead of re-parsing inside a pushed filter.
+    ``_keys`` (the object's field names) is NULL exactly when the text is not
+    one JSON object.
     """
-    fields = [f"`{n}` string" for n in names]
-    for n, t in (extra or {}).items():
-        fields.append(f"`{n}` {t}")
-    if not extra:
-        return F.from_json(col, ", ".join(fields))
-    fields.append(f"`{CORRUPT}` string")
-    return F.from_json(col, ", ".join(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return df.select(*carried, raw, F.json_object_keys(raw).alias("_keys"),
+                     F.json_tuple(F.col(raw), *names).alias(*[f"_f_{n}" for n in names]))
 
 
-def _not_an_object(raw: Column, keys: Column, parsed: Column, typed: bool = False) -> Column:
-    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object.
+def _field(name: str) -> Column:
+    return F.col(f"_f_{name}")
 
-    ``json_object_keys`` is NULL exactly when the text is not one JSON object.
-    """
-    bad = raw.isNull() | keys.isNull() | parsed.isNull()
-    return bad | parsed[CORRUPT].isNotNull() if typed else bad
+
+def _not_an_object(raw: Column, keys: Column) -> Column:
+    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object."""
+    return raw.isNull() | keys.isNull()
 
 
 # Order JSON: field names as produced.
@@ -167,25 +159,24 @@ def decode_order_lines(lines: DataFrame) -> Decoded:
     or numeric text as a double; other text gives the default.  The order time
     must be an ISO local date-time, read as UTC.
     """
-    parsed = lines.select("seq", "arrival_ts", "line", _json_struct(F.col("line"), ORDER_FIELDS).alias("_j"),
-                          F.json_object_keys("line").alias("_keys"))
-    raw, j, keys = F.col("line"), F.col("_j"), F.col("_keys")
-    q_num = j["quantity"].try_cast("double")
+    parsed = _with_json_fields(lines, "line", ORDER_FIELDS, ["seq", "arrival_ts"])
+    raw, keys = F.col("line"), F.col("_keys")
+    q_num = _field("quantity").try_cast("double")
     quantity = F.coalesce(q_num.try_cast("int"), F.lit(0))
-    price = F.coalesce(j["price"].try_cast("double"), F.lit(0.0))
-    order_text = F.coalesce(j["order_time"], F.lit("unknown"))
+    price = F.coalesce(_field("price").try_cast("double"), F.lit(0.0))
+    order_text = F.coalesce(_field("order_time"), F.lit("unknown"))
     order_time = iso_local_to_ts(order_text)
     missing = F.size(F.array_except(F.array(*[F.lit(n) for n in ORDER_FIELDS]), F.coalesce(keys, F.array().cast("array<string>")))) > 0
     tagged = parsed.select(
         "seq", "arrival_ts", "line",
-        F.coalesce(j["order_id"], F.lit("unknown")).alias("order_id"),
-        F.coalesce(j["customer_id"], F.lit("unknown")).alias("customer_id"),
-        F.coalesce(j["product_id"], F.lit("unknown")).alias("product_id"),
+        F.coalesce(_field("order_id"), F.lit("unknown")).alias("order_id"),
+        F.coalesce(_field("customer_id"), F.lit("unknown")).alias("customer_id"),
+        F.coalesce(_field("product_id"), F.lit("unknown")).alias("product_id"),
         quantity.alias("quantity"),
         price.alias("price"),
         order_time.alias("order_time"),
         _first_failure([
-            (_not_an_object(raw, keys, j), "not a JSON object"),
+            (_not_an_object(raw, keys), "not a JSON object"),
             (missing, "a field is absent"),
             (order_time.isNull(), "order_time is not an ISO local date-time"),
         ]).alias(REASON),
@@ -206,22 +197,20 @@ def decode_behavior_records(records: DataFrame) -> Decoded:
     present non-null 64-bit integers (text of digits counts); the other fields
     are text, NULL when absent or null.
     """
-    parsed = records.select("kafka_partition", "kafka_offset", "value",
-                            _json_struct(F.col("value"), BEHAVIOR_FIELDS).alias("_j"),
-                            F.json_object_keys("value").alias("_keys"))
-    raw, j, keys = F.col("value"), F.col("_j"), F.col("_keys")
+    parsed = _with_json_fields(records, "value", BEHAVIOR_FIELDS, ["kafka_partition", "kafka_offset"])
+    raw, keys = F.col("value"), F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in BEHAVIOR_FIELDS]))) > 0
-    user, ts = strict_long(j["userId"]), strict_long(j["timestamp"])
+    user, ts = strict_long(_field("userId")), strict_long(_field("timestamp"))
     tagged = parsed.select(
         "kafka_partition", "kafka_offset", "value",
-        user.alias("userId"), j["itemId"].alias("itemId"), j["categoryId"].alias("categoryId"),
-        j["behavior"].alias("behavior"), ts.alias("timestamp"),
+        user.alias("userId"), _field("itemId").alias("itemId"), _field("categoryId").alias("categoryId"),
+        _field("behavior").alias("behavior"), ts.alias("timestamp"),
         _first_failure([
-            (_not_an_object(raw, keys, j), "not a JSON object"),
+            (_not_an_object(raw, keys), "not a JSON object"),
             (unknown, "unknown field"),
-            (j["userId"].isNull(), "userId is missing"),
+            (_field("userId").isNull(), "userId is missing"),
             (user.isNull(), "userId is not a 64-bit integer"),
-            (j["timestamp"].isNull(), "timestamp is missing"),
+            (_field("timestamp").isNull(), "timestamp is missing"),
             (ts.isNull(), "timestamp is not a 64-bit integer"),
         ]).alias(REASON),
     )
@@ -240,23 +229,25 @@ def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
     integer is refused.  ``time_field`` (epoch milliseconds) becomes the
     instant ``time_column``.  ``keep`` names further record columns to carry.
     """
-    text_names = [n for n, k in fields if k != "map"]
-    maps = {n: "map<string,string>" for n, k in fields if k == "map"}
+    names = [n for n, _ in fields]
     carried = list(KAFKA_KEYS) + [c for c in keep if c not in KAFKA_KEYS and c != "value"]
-    # Parse once into a column; later expressions read its fields.
-    parsed = records.select(*carried, "value", _json_struct(F.col("value"), text_names, maps).alias("_j"),
-                            F.json_object_keys("value").alias("_keys"))
-    j = F.col("_j")
-    cols, checks = [], [(_not_an_object(F.col("value"), F.col("_keys"), j, typed=bool(maps)), "not a JSON object")]
+    parsed = _with_json_fields(records, "value", names, carried)
+    cols, checks = [], [(_not_an_object(F.col("value"), F.col("_keys")), "not a JSON object")]
     for name, kind in fields:
+        text = _field(name)
         if kind == "long":
-            v = strict_long(j[name])
-            checks.append((j[name].isNotNull() & v.isNull(), f"{name} is not a 64-bit integer"))
+            v = strict_long(text)
+            checks.append((text.isNotNull() & v.isNull(), f"{name} is not a 64-bit integer"))
         elif kind == "int":
-            v = strict_int(j[name])
-            checks.append((j[name].isNotNull() & v.isNull(), f"{name} is not a 32-bit integer"))
+            v = strict_int(text)
+            checks.append((text.isNotNull() & v.isNull(), f"{name} is not a 32-bit integer"))
+        elif kind == "map":
+            # An object of text values: nested values keep their JSON text, nulls stay NULL.
+            v = F.from_json(text, "map<string,string>")
+            checks.append((text.isNotNull() & ~text.startswith("{"), f"{name} is not an object"))
+            checks.append((text.isNotNull() & v.isNull(), f"{name} is not an object"))
         else:
-            v = j[name]
+            v = text
         cols.append(v.alias(name))
     tagged = parsed.select(*carried, "value", *cols, _first_failure(checks).alias(REASON))
     out = carried + (["value"] if "value" in keep else []) + [n for n, _ in fields]

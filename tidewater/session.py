@@ -30,7 +30,7 @@ def ensure_session_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one in
@@ -44,6 +44,8 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
