@@ -49,3 +49,76 @@ def start_uv_pv_minute(records: DataFrame, output_path: str, checkpoint: str, tr
               .option("checkpointLocation", f"{root}/windows"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return tagger, writer.start(output_path)
+
+
+DAY_MS = 86_400_000
+STEPS_PER_DAY = DAY_MS // MINUTE_MS
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def start_day_cumulative(records: DataFrame, output_path: str, checkpoint: str, trigger: str | None = "5 seconds",
+                         available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Day-to-date visitors and page views per minute step, each step emitted once it is final.
+
+    Stage one tags records with the watermark in force when they arrived.  A
+    record counts in the steps of its day that end after both its time and
+    that watermark, so steps the watermark has passed never change.  Stage
+    two keeps, per micro-batch, each (day, user)'s first counted step and
+    the page views per (day, step) under ``<checkpoint>/cumulative``; when
+    the watermark passes step ends, those steps are computed from the kept
+    state and written to ``<output_path>/batch=<id>`` (skipped if a replayed
+    batch already wrote them).
+    """
+    from tidewater.operators.windows import cumulative_steps, step_of
+
+    root = checkpoint.rstrip("/")
+    tagged_path, state = f"{root}/tagged", f"{root}/cumulative"
+    tagger = start_late_tagger(records, valid_log_rows, "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
+                               tagged_path, f"{root}/tagger", trigger, available_now)
+    if available_now:
+        tagger.awaitTermination()
+    spark = records.sparkSession
+    schema = StructType(valid_log_rows(spark.createDataFrame([], records.schema)).schema.fields + TAG_COLUMNS)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        day, step = step_of("action_time", DAY_MS, MINUTE_MS)
+        after_watermark = (F.floor((F.col("watermark") - day * DAY_MS) / MINUTE_MS) + 1).cast("int")
+        counted = batch.select(day.alias("period"), F.greatest(step, after_watermark).alias("k"), "uid",
+                               F.when(F.col("event_id") == PAGE_LOAD, 1).otherwise(0).alias("pv"),
+                               "action_time").where(F.col("k") <= STEPS_PER_DAY)
+        counted.groupBy("period", "k").agg(F.sum("pv").alias("pv"), F.max("action_time").alias("seen")).withColumn(
+            "batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state}/steps/b={batch_id}")
+        counted.where(F.col("uid").isNotNull()).groupBy("period", "uid").agg(F.min("k").alias("k")).write.mode(
+            "overwrite").parquet(f"{state}/users/b={batch_id}")
+        seen_now = batch.agg(F.max("action_time")).first()[0]
+        marks = f"{state}/marks"
+        previous = (session.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
+                    if _exists(session, marks) else None)
+        current = max(v for v in (previous, seen_now) if v is not None) if (previous or seen_now) else None
+        session.createDataFrame([(batch_id, current)], "batch bigint, seen bigint").write.mode("overwrite").parquet(
+            f"{marks}/b={batch_id}")
+        out = f"{output_path.rstrip('/')}/batch={batch_id}"
+        if current is None or _exists(session, out + "/_SUCCESS"):
+            return
+        steps = session.read.parquet(f"{state}/steps").where(F.col("b") <= batch_id)
+        users = session.read.parquet(f"{state}/users").where(F.col("b") <= batch_id)
+        rows = steps.select("period", "k", "pv", F.lit(None).cast("bigint").alias("uid")).unionByName(
+            users.select("period", "k", F.lit(0).cast("bigint").alias("pv"), "uid"))
+        totals = cumulative_steps(rows, F.col("period"), F.col("k"), STEPS_PER_DAY, F.col("pv"), F.col("uid"))
+        end_ms = F.col("period") * DAY_MS + F.col("k") * MINUTE_MS
+        final = totals.where((end_ms <= current) & ((end_ms > previous) if previous is not None else F.lit(True)))
+        final.select(F.timestamp_millis(F.col("period") * DAY_MS).cast("timestamp_ntz").alias("window_start"),
+                     F.timestamp_millis(end_ms).cast("timestamp_ntz").alias("window_end"),
+                     F.col("distinct").alias("uv"), F.col("counted").alias("pv")).write.mode("overwrite").parquet(out)
+
+    # Every tagged record counts: a late one only in steps after the watermark it met.
+    writer = (read_tagged(spark, tagged_path, schema).writeStream.foreachBatch(emit)
+              .option("checkpointLocation", f"{root}/steps"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return tagger, writer.start()
