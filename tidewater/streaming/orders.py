@@ -61,3 +61,21 @@ def start_product_sales(lines: DataFrame, output_root: str, checkpoint: str, tri
               .option("checkpointLocation", f"{root}/totals"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return tagger, writer.start(output_root)
+
+
+def product_sales_live_stream(lines: DataFrame) -> DataFrame:
+    """Spark's native form of the live job: the watermark (largest order time minus 5 s) advances
+    between micro-batches, windows are appended once it passes their end.
+
+    Orders of a window that closed within the current micro-batch may still be
+    counted, and windows still open when input stops are not emitted; the
+    deterministic per-order form is :func:`start_product_sales`.
+    """
+    orders = valid_orders(lines).withWatermark("order_time", f"{DELAY_MS // 1000} seconds")
+    return sales_json(window_totals(orders))
+
+
+def start_product_sales_live(lines: DataFrame, output_path: str, checkpoint: str,
+                             trigger: str = "200 milliseconds") -> StreamingQuery:
+    return (product_sales_live_stream(lines).writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start(output_path))
