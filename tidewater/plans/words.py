@@ -11,7 +11,7 @@ where the job splits (see :mod:`tidewater.functions.text`):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.text import NON_WORD_RUN, SINGLE_SPACE, WHITESPACE_RUN, java_split, split_tokens
 from tidewater.operators.ordered import running_sum
@@ -23,16 +23,25 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every text file of a landing folder as (doc_path, line_no, line) rows.
+    """Every text file of a landing folder as (doc_path, line_no, line) rows, with exact line numbers.
 
-    Line numbers are positions within each file, taken from the file's own
-    line order; files are read whole by one task each, which is what lets the
-    numbering stay exact.
+    Files are read in splittable blocks, so a large file is spread over many
+    tasks.  A line belongs to the block it starts in, and rows of one block
+    come out in file order with consecutive ids; the line number is the
+    number of lines in the file's earlier blocks plus the position within the
+    block.  Only one row per block crosses the shuffle to find those offsets.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("doc_path"), F.col("value"))
-    lines = raw.select("doc_path", F.posexplode(F.split(F.regexp_replace("value", "\\n\\z", ""), "\\r?\\n")))
-    return lines.select("doc_path", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("line"))
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("doc_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    raw = raw.persist()
+    blocks = raw.groupBy("doc_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("doc_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("doc_path", "block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.join(offsets, ["doc_path", "block"])
+    return numbered.select("doc_path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+                           "line")
 
 
 def whitespace_tokens(lines: DataFrame) -> DataFrame:
