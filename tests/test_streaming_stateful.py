@@ -60,3 +60,38 @@ def test_join_changelog_stream(spark, data_dir, tmp_path):
     batch = user_logs.face_join_changelog(spark, folder).toPandas()
     cols = list(batch.columns)
     assert normalised(streamed, cols).equals(normalised(batch, cols))
+
+
+def test_group_sum_updates(spark, data_dir, tmp_path):
+    from tidewater.operators.decode import decode_sensor_lines
+    from tidewater.streaming.stateful import sensor_group_sum_stream
+
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/sensor_lines.parquet").collect())
+    _land(spark, rows, str(tmp_path / "landing"), 50)
+    sums = sensor_group_sum_stream(decode_sensor_lines(_stream(spark, str(tmp_path / "landing"))).valid)
+    seen = {}
+
+    def keep_latest(batch, batch_id):
+        for r in batch.collect():
+            seen[r.id] = r.vc_sum
+
+    q = (sums.writeStream.outputMode("update").foreachBatch(keep_latest)
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    expected = {r.id: r.vc_sum for r in sensors.sensor_group_sum(spark, folder).collect()}
+    assert seen == expected
+
+
+def test_join_changelog_sink(spark, data_dir, tmp_path):
+    from tidewater.streaming.stateful import start_join_changelog
+
+    folder = os.path.join(data_dir, "sf0.001")
+    logs, checks = user_logs.join_sides(spark, folder)
+    logs.write.parquet(str(tmp_path / "logs"))
+    checks.write.parquet(str(tmp_path / "checks"))
+    ls = spark.readStream.schema(logs.schema).parquet(str(tmp_path / "logs"))
+    cs = spark.readStream.schema(checks.schema).parquet(str(tmp_path / "checks"))
+    start_join_changelog(ls, cs, str(tmp_path / "changes"), str(tmp_path / "ckpt"), available_now=True).awaitTermination(300)
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert changes.where("op = '+I'").count() - changes.where("op = '-D'").count() == user_logs.face_left_join(spark, folder).count()

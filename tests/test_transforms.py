@@ -10,7 +10,7 @@ from tidewater.sources.inline import from_rows, generated
 def test_maps_and_filters(spark):
     nums = from_rows(spark, [(i,) for i in range(1, 6)], "x long")
     assert [r.x for r in map_arithmetic(nums, "x").orderBy("seq").collect()] == [2, 4, 6, 8, 10]
-    words = from_rows(spark, [(w,) for w in ["hello", "flink", "hbase", "hadoop", "Hive", "straße"]], "w string")
+    words = from_rows(spark, [(w,) for w in ["hello", "spark", "hbase", "hadoop", "Hive", "straße"]], "w string")
     assert [r.w for r in filter_prefix(words, "w", "h").orderBy("seq").collect()] == ["hello", "hbase", "hadoop"]
     assert map_upper(words, "w").where(F.col("seq") == 6).first().w == "STRASSE"
     data = from_rows(spark, [(w,) for w in ["Spark", "is", "a", "data", "engine.", "streams", "flows"]], "w string")

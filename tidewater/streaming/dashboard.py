@@ -68,3 +68,8 @@ def start_traffic_dashboard(records: DataFrame, output_path: str, checkpoint: st
               .option("checkpointLocation", f"{root}/windows"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return tagger, writer.start(output_path)
+
+
+def typed_traffic_stream(records: DataFrame) -> DataFrame:
+    """The typed traffic table over a record stream, with a zero-delay event-time watermark on ``row_time``."""
+    return decode_traffic_records(records).valid.withWatermark("row_time", "0 seconds")

@@ -153,3 +153,19 @@ def join_changelog_stream(logs: DataFrame, checks: DataFrame) -> DataFrame:
                           F.lit(None).cast("bigint").alias("action_time"), "face_status", "ts")
     return left.unionByName(right).groupBy("uid").applyInPandasWithState(
         _join_changes, JOIN_OUTPUT_SCHEMA, "logs string, checks string", "append", GroupStateTimeout.NoTimeout)
+
+
+def start_join_changelog(logs: DataFrame, checks: DataFrame, changelog_path: str, checkpoint: str,
+                         trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Write every change of the streaming left join with its op; a replayed batch overwrites its partition."""
+    changes = join_changelog_stream(logs, checks)
+    writer = (changes.writeStream.foreachBatch(lambda df, batch_id: write_changelog_batch(df, changelog_path, batch_id))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def sensor_group_sum_stream(readings: DataFrame) -> DataFrame:
+    """The grouped level sum per sensor, kept up to date: run in ``update`` output mode,
+    each micro-batch emits the new sums of the sensors it touched."""
+    return readings.groupBy("id").agg(F.sum(F.col("vc").cast("bigint")).alias("vc_sum"))
