@@ -190,8 +190,9 @@ def sliding_count_sum(df: DataFrame, partition_cols: list[str], order_cols: list
     numbered = prefix_aggregate(df, partition_cols, order_cols,
                                 [Running("row_no", F.lit(1), "count"), Running("_prefix", v, "sum")], buckets)
     firing = numbered.where(F.col("row_no") % slide == 0)
-    earlier = numbered.select(*partition_cols, (F.col("row_no") + size).alias("row_no"),
-                              F.col("_prefix").alias("_prefix_before"))
+    # Only rows exactly `size` before a firing row are needed on the other side.
+    earlier = numbered.where((F.col("row_no") + size) % slide == 0).select(
+        *partition_cols, (F.col("row_no") + size).alias("row_no"), F.col("_prefix").alias("_prefix_before"))
     joined = firing.join(earlier, list(partition_cols) + ["row_no"], "left")
     total = F.col("_prefix") - F.coalesce(F.col("_prefix_before"), F.lit(0))
     return joined.withColumn("sum", total).drop("_prefix", "_prefix_before")
