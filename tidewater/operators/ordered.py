@@ -56,16 +56,24 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
     and the bucket is assigned with a JVM-side binary search, so the
     assignment is a deterministic function of the row and survives task
     retries.  Otherwise the rows are range-partitioned on the full order and
-    the partition number is written to the shared checkpoint folder, which
-    fixes the assignment before anything reads it twice.
+    the partition number is written to the shared checkpoint folder (or,
+    when none is configured, kept in memory and on disk), which fixes the
+    assignment before anything reads it twice.
     """
     n = buckets or default_bucket_count(df)
     value = _numeric_order_value(df, order_cols[0])
     if value is None:
         ranged = df.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id())
-        from tidewater.session import checkpoint_root
-        checkpoint_root(df.sparkSession)
-        return ranged.checkpoint(eager=True)
+        spark = df.sparkSession
+        if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+            from tidewater.session import checkpoint_root
+            checkpoint_root(spark)
+            return ranged.checkpoint(eager=True)
+        # Without a shared checkpoint folder the assignment is fixed by keeping
+        # it: a lost block is recomputed from the same range partitioner.
+        kept = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     from pyspark.ml.feature import Bucketizer
 
     keyed = df.withColumn("_order_value", value)
