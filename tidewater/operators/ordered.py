@@ -78,7 +78,7 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
 
     keyed = df.withColumn("_order_value", value)
     probabilities = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile("_order_value", probabilities, 0.25 / n) if n > 1 else []
+    cuts = keyed.approxQuantile("_order_value", probabilities, 0.5 / n) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     if len(splits) < 3:
         return df.withColumn(BUCKET, F.lit(0))
