@@ -10,12 +10,11 @@ using vectorised pandas operations.
 
 from __future__ import annotations
 
-import json
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.operators.decode import decode_key_value_lines, decode_sensor_lines
@@ -96,45 +95,78 @@ JOIN_OUTPUT_SCHEMA = ("op string, cause string, cause_partition int, cause_offse
                       "check_offset bigint, face_status int, ts bigint")
 _LOG_FIELDS = ["log_partition", "log_offset", "uid", "event_id", "action_time"]
 _CHECK_FIELDS = ["check_partition", "check_offset", "face_status", "ts"]
+_OUTPUT_COLUMNS = ["op", "cause", "cause_partition", "cause_offset", *_LOG_FIELDS, *_CHECK_FIELDS]
+LOG_STATE = "log_partition int, log_offset bigint, event_id string, action_time bigint"
+CHECK_STATE = "check_partition int, check_offset bigint, face_status int, ts bigint"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _join_changes(key, batches, state):
-    """Unbounded left join of one uid: both sides are kept in state, changes emitted in stream order."""
-    logs, checks = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
-    uid = None if key[0] is None or pd.isna(key[0]) else int(key[0])
-    events = pd.concat(list(batches)).sort_values(["record_ts", "side", "partition", "offset"])
-    out = []
-    null_check = {f: None for f in _CHECK_FIELDS}
-    for e in events.itertuples(index=False):
-        if e.side == 0:
-            log = {"log_partition": int(e.partition), "log_offset": int(e.offset), "uid": uid,
-                   "event_id": e.event_id, "action_time": None if pd.isna(e.action_time) else int(e.action_time)}
-            cause = {"cause": "log", "cause_partition": log["log_partition"], "cause_offset": log["log_offset"]}
-            if uid is None or not checks:
-                out.append({"op": "+I", **cause, **log, **null_check})
-            else:
-                out.extend({"op": "+I", **cause, **log, **c} for c in checks)
-            if uid is not None:
-                logs.append(log)
-        elif uid is not None:
-            check = {"check_partition": int(e.partition), "check_offset": int(e.offset),
-                     "face_status": None if pd.isna(e.face_status) else int(e.face_status),
-                     "ts": None if pd.isna(e.ts) else int(e.ts)}
-            cause = {"cause": "check", "cause_partition": check["check_partition"], "cause_offset": check["check_offset"]}
-            first = not checks
-            for log in logs:
-                if first:
-                    out.append({"op": "-D", **cause, **log, **null_check})
-                out.append({"op": "+I", **cause, **log, **check})
-            checks.append(check)
-    if uid is not None:
-        state.update((json.dumps(logs), json.dumps(checks)))
-    frame = pd.DataFrame(out, columns=["op", "cause", "cause_partition", "cause_offset", *_LOG_FIELDS, *_CHECK_FIELDS])
+def _maybe(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def _typed(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
     for c in ["cause_partition", "log_partition", "check_partition", "face_status"]:
         frame[c] = frame[c].astype("Int32")
     for c in ["cause_offset", "log_offset", "uid", "action_time", "check_offset", "ts"]:
         frame[c] = frame[c].astype("Int64")
-    yield frame
+    frame["event_id"] = frame["event_id"].astype(object)
+    return frame
+
+
+class LeftJoinChangelog(StatefulProcessor):
+    """Unbounded left join of one uid's logs and checks, emitting changes in stream order.
+
+    Both sides are kept in append-only list state: a micro-batch appends its
+    new rows and reads the stored logs only when a new check must be paired
+    with them.  Checks per user are few, so they are read for every batch.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.logs = handle.getListState("logs", LOG_STATE)
+        self.checks = handle.getListState("checks", CHECK_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        uid = int(key[0])
+        events = pd.concat(list(rows)).sort_values(["record_ts", "side", "partition", "offset"])
+        checks = [dict(zip(_CHECK_FIELDS, c)) for c in self.checks.get()] if self.checks.exists() else []
+        stored_logs = None
+        new_logs, new_checks, out = [], [], []
+        null_check = {f: None for f in _CHECK_FIELDS}
+        for e in events.itertuples(index=False):
+            if e.side == 0:
+                log = {"log_partition": int(e.partition), "log_offset": int(e.offset), "uid": uid,
+                       "event_id": e.event_id, "action_time": _maybe(e.action_time)}
+                cause = {"cause": "log", "cause_partition": log["log_partition"], "cause_offset": log["log_offset"]}
+                if checks:
+                    out.extend({"op": "+I", **cause, **log, **c} for c in checks)
+                else:
+                    out.append({"op": "+I", **cause, **log, **null_check})
+                new_logs.append(log)
+            else:
+                check = {"check_partition": int(e.partition), "check_offset": int(e.offset),
+                         "face_status": _maybe(e.face_status), "ts": _maybe(e.ts)}
+                cause = {"cause": "check", "cause_partition": check["check_partition"], "cause_offset": check["check_offset"]}
+                if stored_logs is None:
+                    stored_logs = ([{"log_partition": l[0], "log_offset": l[1], "uid": uid, "event_id": l[2],
+                                     "action_time": l[3]} for l in self.logs.get()] if self.logs.exists() else [])
+                first = not checks
+                for log in stored_logs + new_logs:
+                    if first:
+                        out.append({"op": "-D", **cause, **log, **null_check})
+                    out.append({"op": "+I", **cause, **log, **check})
+                checks.append(check)
+                new_checks.append(check)
+        if new_logs:
+            self.logs.appendList([(l["log_partition"], l["log_offset"], l["event_id"], l["action_time"]) for l in new_logs])
+        if new_checks:
+            self.checks.appendList([tuple(c[f] for f in _CHECK_FIELDS) for c in new_checks])
+        if out:
+            yield _typed(out)
+
+    def close(self) -> None:
+        pass
 
 
 def join_changelog_stream(logs: DataFrame, checks: DataFrame) -> DataFrame:
@@ -142,17 +174,29 @@ def join_changelog_stream(logs: DataFrame, checks: DataFrame) -> DataFrame:
 
     ``logs``: log_partition, log_offset, log_ts, uid, event_id, action_time;
     ``checks``: check_partition, check_offset, check_ts, check_uid, face_status, ts.
-    Both sides are merged into one stream keyed by uid.
+    Rows with a uid go through :class:`LeftJoinChangelog` keyed by uid (state in
+    RocksDB); a log row without a uid is emitted padded at once and a check
+    without one emits nothing, so no state is kept for them.
     """
-    left = logs.select(F.lit(0).alias("side"), F.col("log_partition").alias("partition"),
-                       F.col("log_offset").alias("offset"), F.col("log_ts").alias("record_ts"), "uid", "event_id",
-                       "action_time", F.lit(None).cast("int").alias("face_status"), F.lit(None).cast("bigint").alias("ts"))
-    right = checks.select(F.lit(1).alias("side"), F.col("check_partition").alias("partition"),
-                          F.col("check_offset").alias("offset"), F.col("check_ts").alias("record_ts"),
-                          F.col("check_uid").alias("uid"), F.lit(None).cast("string").alias("event_id"),
-                          F.lit(None).cast("bigint").alias("action_time"), "face_status", "ts")
-    return left.unionByName(right).groupBy("uid").applyInPandasWithState(
-        _join_changes, JOIN_OUTPUT_SCHEMA, "logs string, checks string", "append", GroupStateTimeout.NoTimeout)
+    spark = logs.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    left = logs.where(F.col("uid").isNotNull()).select(
+        F.lit(0).alias("side"), F.col("log_partition").alias("partition"), F.col("log_offset").alias("offset"),
+        F.col("log_ts").alias("record_ts"), "uid", "event_id", "action_time",
+        F.lit(None).cast("int").alias("face_status"), F.lit(None).cast("bigint").alias("ts"))
+    right = checks.where(F.col("check_uid").isNotNull()).select(
+        F.lit(1).alias("side"), F.col("check_partition").alias("partition"), F.col("check_offset").alias("offset"),
+        F.col("check_ts").alias("record_ts"), F.col("check_uid").alias("uid"), F.lit(None).cast("string").alias("event_id"),
+        F.lit(None).cast("bigint").alias("action_time"), "face_status", "ts")
+    keyed = left.unionByName(right).groupBy("uid").transformWithStateInPandas(
+        statefulProcessor=LeftJoinChangelog(), outputStructType=JOIN_OUTPUT_SCHEMA, outputMode="Append", timeMode="None")
+    unkeyed = logs.where(F.col("uid").isNull()).select(
+        F.lit("+I").alias("op"), F.lit("log").alias("cause"), F.col("log_partition").alias("cause_partition"),
+        F.col("log_offset").alias("cause_offset"), *_LOG_FIELDS,
+        F.lit(None).cast("int").alias("check_partition"), F.lit(None).cast("bigint").alias("check_offset"),
+        F.lit(None).cast("int").alias("face_status"), F.lit(None).cast("bigint").alias("ts"))
+    return keyed.unionByName(unkeyed)
 
 
 def start_join_changelog(logs: DataFrame, checks: DataFrame, changelog_path: str, checkpoint: str,
