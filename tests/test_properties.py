@@ -60,3 +60,45 @@ def test_last_cumulative_step_equals_the_day(spark, times):
         count, users = days.get(d, (0, set()))
         days[d] = (count + 1, users | {u})
     assert last == {d: (c, len(us)) for d, (c, us) in days.items()}
+
+
+@SETTINGS
+@given(times=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 40)), min_size=1, max_size=40),
+       gap=st.sampled_from([3, 5, 10]))
+def test_gap_sessions_match_sorted_scan(spark, times, gap):
+    from tidewater.operators.windows import gap_sessions
+
+    df = spark.createDataFrame(times, "k string, t long")
+    got = sorted((r.k, r.session_start_us, r.session_last_us, r.n)
+                 for r in gap_sessions(df, ["k"], F.col("t"), gap, {"n": (F.lit(1), "sum")}).collect())
+    expected = []
+    for key in {k for k, _ in times}:
+        ts = sorted(t for k, t in times if k == key)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last <= gap:
+                last, n = t, n + 1
+            else:
+                expected.append((key, start, last, n))
+                start, last, n = t, t, 1
+        expected.append((key, start, last, n))
+    assert got == sorted(expected)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["/a", "/b", None]), st.integers(0, 20), st.integers(0, 600_000)),
+                     min_size=1, max_size=40))
+def test_hopping_windows_match_expansion(spark, rows):
+    from tidewater.operators.windows import hopping_from_steps
+
+    df = spark.createDataFrame(rows, "url string, uid long, t long")
+    out = hopping_from_steps(df, "t", 60_000, 300_000, ["url"], {"n": F.lit(1).cast("bigint")}, {"uv": F.col("uid")})
+    got = sorted((r.url or "", r.window_start, r.n, r.uv) for r in out.collect())
+    windows = {}
+    for url, uid, t in rows:
+        for s in range(t // 60_000 - 4, t // 60_000 + 1):
+            n, users = windows.get((url, s), (0, set()))
+            windows[(url, s)] = (n + 1, users | {uid})
+    expected = sorted((url or "", datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=s * 60_000), n, len(u))
+                      for (url, s), (n, u) in windows.items())
+    assert got == expected
