@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tidewater.operators.decode import decode_user_log_records
 from tidewater.plans.user_logs import ARRIVAL_ORDER, PAGE_LOAD
 from tidewater.streaming.dashboard import TAG_COLUMNS
-from tidewater.streaming.lateness import read_tagged, start_late_tagger
+from tidewater.streaming.lateness import latest_state_before, read_tagged, start_late_tagger
 
 MINUTE_MS = 60_000
 
@@ -98,16 +98,19 @@ def start_day_cumulative(records: DataFrame, output_path: str, checkpoint: str,
             "overwrite").parquet(f"{state}/users/b={batch_id}")
         seen_now = batch.agg(F.max("action_time")).first()[0]
         marks = f"{state}/marks"
-        previous = (session.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
-                    if _exists(session, marks) else None)
+        latest = latest_state_before(session, marks, batch_id)
+        previous = session.read.parquet(latest).first()["seen"] if latest else None
         current = max(v for v in (previous, seen_now) if v is not None) if (previous or seen_now) else None
         session.createDataFrame([(batch_id, current)], "batch bigint, seen bigint").write.mode("overwrite").parquet(
             f"{marks}/b={batch_id}")
         out = f"{output_path.rstrip('/')}/batch={batch_id}"
         if current is None or _exists(session, out + "/_SUCCESS"):
             return
-        steps = session.read.parquet(f"{state}/steps").where(F.col("b") <= batch_id)
-        users = session.read.parquet(f"{state}/users").where(F.col("b") <= batch_id)
+        # Only days whose steps end in (previous, current] are due; other days' state is not read.
+        first_day = (previous // DAY_MS - 1) if previous is not None else None
+        due = (F.col("period") <= current // DAY_MS) & ((F.col("period") >= first_day) if first_day is not None else F.lit(True))
+        steps = session.read.parquet(f"{state}/steps").where((F.col("b") <= batch_id) & due)
+        users = session.read.parquet(f"{state}/users").where((F.col("b") <= batch_id) & due)
         rows = steps.select("period", "k", "pv", F.lit(None).cast("bigint").alias("uid")).unionByName(
             users.select("period", "k", F.lit(0).cast("bigint").alias("pv"), "uid"))
         totals = cumulative_steps(rows, F.col("period"), F.col("k"), STEPS_PER_DAY, F.col("pv"), F.col("uid"))
