@@ -16,7 +16,8 @@ from tidewater.operators.ordered import Running, prefix_aggregate
 
 
 def watermark_replay(df: DataFrame, event_ms: Column | str, order_cols: list[str], delay_ms: int = 0,
-                     buckets: int | None = None, seen_before: int | None = None, persist: bool = True) -> DataFrame:
+                     buckets: int | None = None, seen_before: int | None = None,
+                     boundaries: DataFrame | None = None) -> DataFrame:
     """Add ``max_seen_before``, ``max_seen`` and ``watermark_before``/``watermark_after`` (epoch ms).
 
     ``watermark_before`` is the watermark in force when the row arrives: the
@@ -29,7 +30,7 @@ def watermark_replay(df: DataFrame, event_ms: Column | str, order_cols: list[str
     out = prefix_aggregate(df, [], order_cols, [
         Running("max_seen_before", e, "max", inclusive=False),
         Running("max_seen", e, "max", inclusive=True),
-    ], buckets, persist=persist)
+    ], buckets, boundaries)
     if seen_before is not None:
         earlier = F.lit(seen_before).cast("bigint")
         out = (out.withColumn("max_seen_before", F.greatest("max_seen_before", earlier))
@@ -46,12 +47,12 @@ def tumbling_end_ms(event_ms: Column | str, size_ms: int) -> Column:
 
 def tag_late(df: DataFrame, event_ms: Column | str, order_cols: list[str], window_ms: int,
              delay_ms: int = 0, buckets: int | None = None, seen_before: int | None = None,
-             persist: bool = True) -> DataFrame:
+             boundaries: DataFrame | None = None) -> DataFrame:
     """Add ``window_end_ms``, ``watermark`` (before the row) and ``is_late``.
 
     On-time plus late rows always equal the input.
     """
-    replay = watermark_replay(df, event_ms, order_cols, delay_ms, buckets, seen_before, persist)
+    replay = watermark_replay(df, event_ms, order_cols, delay_ms, buckets, seen_before, boundaries)
     end = tumbling_end_ms(event_ms, window_ms)
     return (replay.withColumn("window_end_ms", end)
             .withColumn("watermark", F.col("watermark_before"))

@@ -48,9 +48,14 @@ def _numeric_order_value(df: DataFrame, name: str) -> Column | None:
     return None
 
 
-def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> DataFrame:
+def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None = None,
+                      boundaries: DataFrame | None = None) -> DataFrame:
     """Add ``_order_bucket``: an int that never decreases along ``order_cols``.
 
+    ``boundaries`` may supply the quantiles instead of ``df``: any DataFrame
+    with the first order column, such as the raw table before decoding, which
+    Spark then reads without parsing anything.
+
     For a numeric or time first column the boundaries are approximate
     quantiles (a bounded list of ``buckets`` numbers collected to the driver)
     and the bucket is assigned with a JVM-side binary search, so the
@@ -77,8 +82,9 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
     from pyspark.ml.feature import Bucketizer
 
     keyed = df.withColumn("_order_value", value)
+    source = keyed if boundaries is None else boundaries.select(_numeric_order_value(boundaries, order_cols[0]).alias("_order_value"))
     probabilities = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile("_order_value", probabilities, 0.5 / n) if n > 1 else []
+    cuts = source.approxQuantile("_order_value", probabilities, 0.5 / n) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     if len(splits) < 3:
         return df.withColumn(BUCKET, F.lit(0))
@@ -109,77 +115,77 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
 
 
 def prefix_aggregate(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                     aggregates: list[Running], buckets: int | None = None, persist: bool = True) -> DataFrame:
+                     aggregates: list[Running], buckets: int | None = None,
+                     boundaries: DataFrame | None = None) -> DataFrame:
     """Add running aggregates over ``order_cols`` within ``partition_cols``.
 
     ``inclusive`` aggregates cover rows up to and including the current one;
     exclusive ones cover strictly earlier rows (NULL for the first row, as a
     ``count`` gives 0).  ``order_cols`` must order the rows of a partition
-    totally (include a unique column).  With ``persist`` the input is kept
-    (memory and disk) for its three reads; pass ``False`` when the caller
-    already holds it, as a streaming micro-batch does.
+    totally (include a unique column).  ``boundaries`` is passed on to
+    :func:`with_order_bucket`.
+
+    The rows are shuffled once, on (key, bucket).  The in-bucket window and
+    the bucket totals both read that one exchange (Spark reuses it), so the
+    input is computed once without being cached; only the small totals table
+    is shuffled again and joined back.
     """
     staged = df
     for a in aggregates:
         staged = staged.withColumn(f"_v_{a.name}", a.value)
-    # The input is read three times (bucket boundaries, per-bucket totals,
-    # the final pass); keep it once instead of recomputing upstream work.
-    # Lost blocks are recomputed from lineage.
-    if persist:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = with_order_bucket(staged, order_cols, buckets)
-    keys = list(partition_cols) + [BUCKET]
-
-    per_bucket = staged.groupBy(*keys).agg(*[_AGG[a.kind](f"_v_{a.name}").alias(f"_b_{a.name}") for a in aggregates])
-    earlier = Window.partitionBy(*partition_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*keys, *[
+    staged = with_order_bucket(staged, order_cols, buckets, boundaries)
+    # One non-null key column: a struct compares NULL fields as equal, so a
+    # NULL key stays a key of its own through the shuffle and the join.
+    pk = F.struct(*[F.col(c).alias(c) for c in partition_cols], F.col(BUCKET).alias(BUCKET))
+    shuffled = staged.withColumn("_pk", pk).repartition("_pk")
+
+    totals = shuffled.groupBy("_pk").agg(*[_AGG[a.kind](f"_v_{a.name}").alias(f"_b_{a.name}") for a in aggregates])
+    earlier = (Window.partitionBy(*[F.col("_pk")[c] for c in partition_cols]).orderBy(F.col("_pk")[BUCKET])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = totals.select("_pk", *[
         (F.sum if a.kind == "count" else _AGG[a.kind])(f"_b_{a.name}").over(earlier).alias(f"_p_{a.name}")
         for a in aggregates])
-    # Without a key the prefix table has one row per bucket, a bounded size
-    # that is safe to broadcast; keyed prefix tables are left to the planner.
-    renamed = before.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                            *[f"_p_{a.name}" for a in aggregates])
     if not partition_cols:
-        renamed = F.broadcast(renamed)
-    # Null-safe equality: a NULL key is a key of its own, as in groupBy.
-    condition = [staged[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    joined = staged.join(renamed, condition, "inner").drop(*[f"_k_{k}" for k in keys])
+        # One row per bucket: a bounded table, safe to broadcast.
+        before = F.broadcast(before)
 
-    inner = Window.partitionBy(*keys).orderBy(*order_cols)
-    out = joined
+    inner = Window.partitionBy("_pk").orderBy(*order_cols)
+    out = shuffled
     for a in aggregates:
         frame = inner.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
-        inside = _AGG[a.kind](f"_v_{a.name}").over(frame)
-        value = _combine(a.kind, F.col(f"_p_{a.name}"), inside)
+        out = out.withColumn(f"_i_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(frame))
+    out = out.join(before, "_pk", "inner")
+    for a in aggregates:
+        value = _combine(a.kind, F.col(f"_p_{a.name}"), F.col(f"_i_{a.name}"))
         if a.kind == "count":
             value = F.coalesce(value, F.lit(0)).cast("bigint")
         out = out.withColumn(a.name, value)
-    drop = [BUCKET] + [f"_v_{a.name}" for a in aggregates] + [f"_p_{a.name}" for a in aggregates]
+    drop = ["_pk", BUCKET] + [f"_{p}_{a.name}" for a in aggregates for p in ("v", "p", "i")]
     return out.drop(*drop)
 
 
 def running_sum(df: DataFrame, value: Column | str, partition_cols: list[str], order_cols: list[str],
-                name: str = "running", buckets: int | None = None) -> DataFrame:
+                name: str = "running", buckets: int | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """Sum of ``value`` over this row and all earlier rows of its partition."""
     v = F.col(value) if isinstance(value, str) else value
-    return prefix_aggregate(df, partition_cols, order_cols, [Running(name, v, "sum")], buckets)
+    return prefix_aggregate(df, partition_cols, order_cols, [Running(name, v, "sum")], buckets, boundaries)
 
 
 def row_number_in(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                  name: str = "row_no", buckets: int | None = None) -> DataFrame:
+                  name: str = "row_no", buckets: int | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """1-based position of each row within its partition, without a single-task window."""
-    return prefix_aggregate(df, partition_cols, order_cols, [Running(name, F.lit(1), "count")], buckets)
+    return prefix_aggregate(df, partition_cols, order_cols, [Running(name, F.lit(1), "count")], buckets, boundaries)
 
 
 def count_window(df: DataFrame, partition_cols: list[str], order_cols: list[str], size: int,
-                 aggregates: list[Column], buckets: int | None = None) -> DataFrame:
+                 aggregates: list[Column], buckets: int | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """Tumbling count window: every ``size`` consecutive rows of a key form a window.
 
     An incomplete last window is never emitted.  The result has the partition
     columns, ``window_no`` (from 1), ``first_seq``/``last_seq`` style bounds
     are left to the caller through ``aggregates``.
     """
-    numbered = row_number_in(df, partition_cols, order_cols, "_row_no", buckets)
+    numbered = row_number_in(df, partition_cols, order_cols, "_row_no", buckets, boundaries)
     grouped = numbered.withColumn("window_no", F.floor((F.col("_row_no") - 1) / size).cast("bigint") + 1)
     return (grouped.groupBy(*partition_cols, "window_no")
             .agg(F.count(F.lit(1)).alias("_rows"), *aggregates)
@@ -187,7 +193,7 @@ def count_window(df: DataFrame, partition_cols: list[str], order_cols: list[str]
 
 
 def sliding_count_sum(df: DataFrame, partition_cols: list[str], order_cols: list[str], value: Column | str,
-                      size: int, slide: int, buckets: int | None = None) -> DataFrame:
+                      size: int, slide: int, buckets: int | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """Sliding count window: on every ``slide``-th row, the sum of the last ``size`` rows or fewer.
 
     Uses prefix sums: sum(rows n-size+1..n) = P(n) - P(n-size), with the
@@ -196,7 +202,7 @@ def sliding_count_sum(df: DataFrame, partition_cols: list[str], order_cols: list
     """
     v = F.col(value) if isinstance(value, str) else value
     numbered = prefix_aggregate(df, partition_cols, order_cols,
-                                [Running("row_no", F.lit(1), "count"), Running("_prefix", v, "sum")], buckets)
+                                [Running("row_no", F.lit(1), "count"), Running("_prefix", v, "sum")], buckets, boundaries)
     firing = numbered.where(F.col("row_no") % slide == 0)
     # Only rows exactly `size` before a firing row are needed on the other side.
     earlier = numbered.where((F.col("row_no") + size) % slide == 0).select(
@@ -208,7 +214,7 @@ def sliding_count_sum(df: DataFrame, partition_cols: list[str], order_cols: list
 
 def changelog_of_running(df: DataFrame, partition_cols: list[str], order_cols: list[str],
                          value: Column | str, name: str, seq_col: str = "seq",
-                         buckets: int | None = None) -> DataFrame:
+                         buckets: int | None = None, boundaries: DataFrame | None = None) -> DataFrame:
     """An updating per-key aggregate as a changelog of ``+I``, ``-U`` and ``+U`` rows.
 
     The first row of a key emits ``+I`` with the new value; a later row that
@@ -219,7 +225,7 @@ def changelog_of_running(df: DataFrame, partition_cols: list[str], order_cols: l
     v = F.col(value) if isinstance(value, str) else value
     running = prefix_aggregate(df, partition_cols, order_cols,
                                [Running("_new", v, "sum"), Running("_old", v, "sum", inclusive=False),
-                                Running("_nth", F.lit(1), "count")], buckets)
+                                Running("_nth", F.lit(1), "count")], buckets, boundaries)
     first = F.col("_nth") == 1
     changes = F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("_new").alias(name)))).when(
         F.col("_new") != F.col("_old"),

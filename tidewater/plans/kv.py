@@ -21,6 +21,11 @@ def key_values(spark: SparkSession, folder: str) -> DataFrame:
     return decode_key_value_lines(read_table(spark, folder, "kv_lines")).valid
 
 
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines' arrival order (``seq``), for bucket boundaries that need no decoding."""
+    return read_table(spark, folder, "kv_lines", spread=False)
+
+
 def decode_key_value(spark: SparkSession, folder: str) -> DataFrame:
     """Typed (seq, arrival_ts, key, value) rows of the lines that parse."""
     return key_values(spark, folder)
@@ -34,7 +39,7 @@ def keyed_sum_final(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_sum_running(spark: SparkSession, folder: str) -> DataFrame:
     """For every row, the sum so far of its key's values in arrival order."""
     kv = key_values(spark, folder).select("seq", "key", "value")
-    return running_sum(kv, F.col("value").cast(EXACT), ["key"], ["seq"], "running")
+    return running_sum(kv, F.col("value").cast(EXACT), ["key"], ["seq"], "running", boundaries=arrivals(spark, folder))
 
 
 def kv_filtered_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +57,13 @@ def parity_count_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     kv = key_values(spark, folder).select("seq", (F.col("value") % 2).cast("int").alias("parity"), "value")
     return count_window(kv, ["parity"], ["seq"], 2, [
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-        F.sum(F.col("value").cast(EXACT)).alias("sum")])
+        F.sum(F.col("value").cast(EXACT)).alias("sum")], boundaries=arrivals(spark, folder))
 
 
 def kv_count_slide_sum(spark: SparkSession, folder: str) -> DataFrame:
     """On every third row of a key, the sum of its last ten rows or fewer."""
     kv = key_values(spark, folder).select("seq", "key", "value")
-    out = sliding_count_sum(kv, ["key"], ["seq"], F.col("value").cast(EXACT), 10, 3)
+    out = sliding_count_sum(kv, ["key"], ["seq"], F.col("value").cast(EXACT), 10, 3, boundaries=arrivals(spark, folder))
     return out.select("key", "row_no", "seq", "sum")
 
 

@@ -57,7 +57,8 @@ def uv_pv_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     Deterministic replay: the watermark advances after every record in Kafka
     arrival order; a record whose window has closed is dropped.
     """
-    tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0)
+    tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
+                      boundaries=read_table(spark, folder, "user_logs", spread=False))
     return tumbling(tagged.where(~F.col("is_late")), "rt", "1 minute", [], [
         F.count_distinct("uid").alias("uv"), F.count_if(F.col("event_id") == PAGE_LOAD).alias("pv")])
 
@@ -96,7 +97,8 @@ def day_cumulative_uv_pv_stream(spark: SparkSession, folder: str) -> DataFrame:
     and the watermark in force when it arrived, so late records count only
     in later steps and emitted steps never change.
     """
-    tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0)
+    tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
+                      boundaries=read_table(spark, folder, "user_logs", spread=False))
     day, step = step_of("action_time", DAY_MS, MINUTE_MS)
     after_watermark = (F.floor((F.col("watermark") - day * DAY_MS) / MINUTE_MS) + 1).cast("int")
     first = F.greatest(step, after_watermark)
