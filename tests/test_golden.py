@@ -6,7 +6,6 @@ The order lines, sensor readings and user records below are made up for the test
 import datetime
 import json
 
-from pyspark.sql import functions as F
 
 from tidewater.plans import orders, sensors, temperature, user_logs
 

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tidewater.plans.words import read_text_folder
 from tidewater.sinks import insert_select, labelled

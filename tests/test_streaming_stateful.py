@@ -4,7 +4,6 @@ import os
 
 from tests.oracle import normalised
 from tidewater.plans import kv, sensors, user_logs
-from tidewater.sources.tables import read_table_stream
 from tidewater.streaming.stateful import join_changelog_stream, start_keyed_running_sum, start_sensor_changelog
 
 LINE_SCHEMA = "seq long, arrival_ts timestamp, line string"
