@@ -54,3 +54,23 @@ def test_labelled_rows_are_json(spark):
     df = spark.createDataFrame([("p", 2)], "product_id string, n int")
     row = labelled(df, "totals").first()
     assert row.label == "totals" and row.value == '{"product_id":"p","n":2}'
+
+
+def test_typed_view_answers_the_dashboard_in_sql(spark, data_dir):
+    from tests.oracle import normalised
+    from tidewater.operators.decode import decode_traffic_records
+    from tidewater.plans import traffic
+    from tidewater.sources.kafka import register_typed_view
+
+    folder = os.path.join(data_dir, "sf0.001")
+    records = spark.read.parquet(f"{folder}/traffic_records.parquet")
+    register_typed_view(spark, records, decode_traffic_records, "row_time", "typed_traffic")
+    by_sql = spark.sql("""
+        SELECT CAST(window.start AS TIMESTAMP_NTZ) AS window_start, CAST(window.end AS TIMESTAMP_NTZ) AS window_end,
+               count_if(event_id = 'page_load') AS pv_amt, count(DISTINCT user_id) AS uv_amt,
+               count(DISTINCT session_id) AS ses_amt
+        FROM typed_traffic WHERE event_time IS NOT NULL
+        GROUP BY window(row_time, '5 minutes')""").toPandas()
+    expected = traffic.traffic_dashboard_batch(spark, folder).toPandas()
+    cols = list(expected.columns)
+    assert normalised(by_sql, cols).equals(normalised(expected, cols))

@@ -42,3 +42,19 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     raw = reader.load()
     return raw.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
                       F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias("value"))
+
+
+def register_typed_view(spark: SparkSession, records: DataFrame, decode, time_column: str, name: str,
+                        watermark_delay: str | None = "0 seconds") -> DataFrame:
+    """Declare a typed table over a topic: decode the values, add the watermark, and name it for SQL.
+
+    ``decode`` maps records to a :class:`tidewater.operators.decode.Decoded`
+    (for example ``decode_traffic_records``).  On a stream the view carries an
+    event-time watermark on ``time_column``; a batch view is the same table
+    without one.  Returns the registered DataFrame.
+    """
+    typed = decode(records).valid
+    if records.isStreaming and watermark_delay is not None:
+        typed = typed.withWatermark(time_column, watermark_delay)
+    typed.createOrReplaceTempView(name)
+    return spark.table(name)
