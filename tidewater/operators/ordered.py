@@ -182,8 +182,8 @@ def count_window(df: DataFrame, partition_cols: list[str], order_cols: list[str]
     """Tumbling count window: every ``size`` consecutive rows of a key form a window.
 
     An incomplete last window is never emitted.  The result has the partition
-    columns, ``window_no`` (from 1), ``first_seq``/``last_seq`` style bounds
-    are left to the caller through ``aggregates``.
+    columns, ``window_no`` (from 1) and the caller's ``aggregates`` over the
+    window's rows (bounds such as the first and last ``seq`` included).
     """
     numbered = row_number_in(df, partition_cols, order_cols, "_row_no", buckets, boundaries)
     grouped = numbered.withColumn("window_no", F.floor((F.col("_row_no") - 1) / size).cast("bigint") + 1)
