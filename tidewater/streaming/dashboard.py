@@ -31,20 +31,36 @@ def valid_traffic_rows(records: DataFrame) -> DataFrame:
             .where(F.col("event_time").isNotNull()))
 
 
-def dashboard_windows(on_time: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Closed 5-minute windows of page views, unique visitors and sessions.
+def distinct_window_counts(rows: DataFrame, time_col: str, size: str, distinct: dict[str, str],
+                           page_view: str, page_view_name: str, delay: str = "0 seconds") -> DataFrame:
+    """Closed windows with exact distinct counts, as two chained streaming aggregates.
 
-    Streams reject ``count_distinct``; the distinct sets are kept per window in
-    state (``collect_set``) and only their sizes are emitted.
+    Each row becomes facts (kind, value): one per distinct-counted column plus
+    one page-view fact.  The first aggregate keeps one state row per distinct
+    (window, kind, value) - spread over tasks by hash, never one large set
+    per window - and emits it when the window closes; the second counts them
+    per window.  Both run in append mode under the same watermark.
     """
-    windows = (on_time.withWatermark("row_time", delay)
-               .groupBy(F.window("row_time", DASHBOARD_WINDOW).alias("w"))
-               .agg(F.count_if(F.col("event_id") == PAGE_LOAD).alias("pv_amt"),
-                    F.size(F.collect_set("user_id")).cast("bigint").alias("uv_amt"),
-                    F.size(F.collect_set("session_id")).cast("bigint").alias("ses_amt")))
-    return windows.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                          F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                          "pv_amt", "uv_amt", "ses_amt")
+    facts = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).cast("string").alias("value"),
+                               F.lit(0).alias("pv")) for name, col in distinct.items()],
+                    F.struct(F.lit("_pv").alias("kind"), F.lit(None).cast("string").alias("value"),
+                             F.when(F.col("event_id") == page_view, 1).otherwise(0).alias("pv")))
+    exploded = (rows.withWatermark(time_col, delay)
+                .select(F.window(time_col, size).alias("window"), F.explode(facts).alias("f"))
+                .select("window", "f.kind", "f.value", "f.pv"))
+    distinct_values = exploded.groupBy("window", "kind", "value").agg(F.sum("pv").alias("pv"))
+    counted = distinct_values.groupBy("window").agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "_pv", F.col("pv"))), F.lit(0)).cast("bigint").alias(page_view_name),
+        *[F.count_if((F.col("kind") == name) & F.col("value").isNotNull()).alias(name) for name in distinct])
+    return counted.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                          F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+                          page_view_name, *distinct)
+
+
+def dashboard_windows(on_time: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Closed 5-minute windows of page views, unique visitors and sessions."""
+    return distinct_window_counts(on_time, "row_time", DASHBOARD_WINDOW, {"uv_amt": "user_id", "ses_amt": "session_id"},
+                                  PAGE_LOAD, "pv_amt", delay)
 
 
 def start_traffic_dashboard(records: DataFrame, output_path: str, checkpoint: str,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.decode import decode_user_log_records
 from tidewater.plans.user_logs import ARRIVAL_ORDER, PAGE_LOAD
-from tidewater.streaming.dashboard import TAG_COLUMNS
+from tidewater.streaming.dashboard import TAG_COLUMNS, distinct_window_counts
 from tidewater.streaming.lateness import latest_state_before, read_tagged, start_late_tagger
 
 MINUTE_MS = 60_000
@@ -26,12 +26,9 @@ def valid_log_rows(records: DataFrame) -> DataFrame:
 
 
 def minute_windows(on_time: DataFrame) -> DataFrame:
-    """Closed 1-minute windows: distinct visitors (kept as a set per window in state) and page views."""
-    windows = (on_time.withWatermark("rt", "0 seconds").groupBy(F.window("rt", "1 minute").alias("w"))
-               .agg(F.size(F.collect_set("uid")).cast("bigint").alias("uv"),
-                    F.count_if(F.col("event_id") == PAGE_LOAD).alias("pv")))
-    return windows.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                          F.col("w.end").cast("timestamp_ntz").alias("window_end"), "uv", "pv")
+    """Closed 1-minute windows: distinct visitors and page views (two chained aggregates)."""
+    out = distinct_window_counts(on_time, "rt", "1 minute", {"uv": "uid"}, PAGE_LOAD, "pv")
+    return out.select("window_start", "window_end", "uv", "pv")
 
 
 def start_uv_pv_minute(records: DataFrame, output_path: str, checkpoint: str, trigger: str | None = "5 seconds",
