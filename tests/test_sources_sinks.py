@@ -74,3 +74,11 @@ def test_typed_view_answers_the_dashboard_in_sql(spark, data_dir):
     expected = traffic.traffic_dashboard_batch(spark, folder).toPandas()
     cols = list(expected.columns)
     assert normalised(by_sql, cols).equals(normalised(expected, cols))
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from tidewater.__main__ import main
+
+    out = str(tmp_path / "dashboard")
+    main(["traffic.traffic_dashboard_batch", os.path.join(data_dir, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
