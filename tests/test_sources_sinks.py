@@ -82,3 +82,19 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     out = str(tmp_path / "dashboard")
     main(["traffic.traffic_dashboard_batch", os.path.join(data_dir, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_batch_writers_are_idempotent(spark, tmp_path):
+    from tidewater.sinks import read_labelled, write_changelog_batch, write_labelled_batch
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    root = str(tmp_path / "labelled")
+    for _ in range(2):  # a replayed micro-batch calls the writer again
+        write_labelled_batch(rows, root, "late", 7)
+    assert read_labelled(spark, root, "late").count() == 2
+    from pyspark.sql import functions as F
+
+    log = str(tmp_path / "changes")
+    write_changelog_batch(rows.withColumn("op", F.lit("+I")), log, 3)
+    write_changelog_batch(rows.limit(1).withColumn("op", F.lit("+I")), log, 3)  # the replay overwrites
+    assert spark.read.parquet(log).count() == 1
