@@ -11,9 +11,9 @@ import pytest
 from tidewater.plans import sensors, traffic, user_logs, words
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 def _lines(spark, folder):
