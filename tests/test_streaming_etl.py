@@ -29,6 +29,7 @@ def test_etl_stream_fills_bucketed_table(spark, data_dir, tmp_path):
     assert normalised(stored, cols).equals(normalised(expected, cols))
     rejected = read_labelled(spark, str(tmp_path / "quarantine"), "quarantine").count()
     assert len(stored) + rejected == len(rows)
+    assert behavior.behavior_etl_rejected(spark, folder).count() == rejected
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     assert any("10" in str(r.data_type) for r in details if r.col_name == "Num Buckets")
     spark.sql(f"DROP TABLE {table}")
