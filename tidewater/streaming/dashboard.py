@@ -89,3 +89,14 @@ def start_traffic_dashboard(records: DataFrame, output_path: str, checkpoint: st
 def typed_traffic_stream(records: DataFrame) -> DataFrame:
     """The typed traffic table over a record stream, with a zero-delay event-time watermark on ``row_time``."""
     return decode_traffic_records(records).valid.withWatermark("row_time", "0 seconds")
+
+
+def late_records(spark, checkpoint: str) -> DataFrame:
+    """Records the running dashboard dropped as late so far, with the watermark that dropped them.
+
+    Reads the tagger's published batches under ``<checkpoint>/tagged``; the
+    columns match the batch ``traffic_late_records`` job.
+    """
+    tagged = spark.read.option("recursiveFileLookup", "true").parquet(f"{checkpoint.rstrip('/')}/tagged")
+    return tagged.where(F.col("is_late")).select("kafka_partition", "kafka_offset", "value", "event_time",
+                                                 F.col("window_end_ms").alias("window_end"), "watermark")
