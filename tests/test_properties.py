@@ -69,7 +69,7 @@ def test_gap_sessions_match_sorted_scan(spark, times, gap):
     from tidewater.operators.windows import gap_sessions
 
     df = spark.createDataFrame(times, "k string, t long")
-    got = sorted((r.k, r.session_start_us, r.session_last_us, r.n)
+    got = sorted((r.k, r.session_first, r.session_last, r.n)
                  for r in gap_sessions(df, ["k"], F.col("t"), gap, {"n": (F.lit(1), "sum")}).collect())
     expected = []
     for key in {k for k, _ in times}:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidewater.functions.time import epoch_millis_to_ts
+
 
 def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 left_ms: str, right_ms: str, size_ms: int) -> DataFrame:
@@ -21,7 +23,8 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     lw = left.withColumn("_lw", F.floor(F.col(left_ms) / size_ms)).where(F.col("_lw").isNotNull())
     rw = right.withColumn("_rw", F.floor(F.col(right_ms) / size_ms)).where(F.col("_rw").isNotNull())
     joined = lw.join(rw, (lw[left_key] == rw[right_key]) & (lw["_lw"] == rw["_rw"]), "inner")
-    return joined.withColumn("window_start", F.timestamp_millis(F.col("_lw") * size_ms)).drop("_lw", "_rw")
+    start = epoch_millis_to_ts(F.try_multiply(F.col("_lw"), F.lit(size_ms)))
+    return joined.withColumn("window_start", start).drop("_lw", "_rw")
 
 
 def _order(ts: str, side: int, partition: str, offset: str) -> Column:

@@ -42,7 +42,7 @@ def watermark_replay(df: DataFrame, event_ms: Column | str, order_cols: list[str
 def tumbling_end_ms(event_ms: Column | str, size_ms: int) -> Column:
     """End (epoch ms, exclusive) of the epoch-aligned tumbling window holding ``event_ms``."""
     e = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return e - F.pmod(e, F.lit(size_ms)) + F.lit(size_ms)
+    return F.try_add(e - F.pmod(e, F.lit(size_ms)), F.lit(size_ms))
 
 
 def tag_late(df: DataFrame, event_ms: Column | str, order_cols: list[str], window_ms: int,

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewater.functions.time import epoch_millis_to_ts
+
 MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
@@ -65,8 +67,9 @@ def hopping_from_steps(df: DataFrame, event_ms: Column | str, step_ms: int, size
         windows = windows.join(seen, condition, "left").drop(*[f"_s_{k}" for k in keys + ["_start_step"]])
         windows = windows.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
     kind = "timestamp_ntz" if ntz else "timestamp"
-    start = F.timestamp_millis(F.col("_start_step") * step_ms)
-    end = F.timestamp_millis((F.col("_start_step") + span) * step_ms)
+    # Bounds a TIMESTAMP cannot hold (absurd event times) become NULL instead of failing the job.
+    start = epoch_millis_to_ts(F.try_multiply(F.col("_start_step"), F.lit(step_ms)))
+    end = epoch_millis_to_ts(F.try_multiply(F.col("_start_step") + span, F.lit(step_ms)))
     return windows.select(start.cast(kind).alias("window_start"), end.cast(kind).alias("window_end"),
                           *keys, *additive.keys(), *(distinct or {}).keys())
 
@@ -110,33 +113,35 @@ def step_of(event_ms: Column | str, period_ms: int, step_ms: int) -> tuple[Colum
     return period, (F.floor((e - period * period_ms) / step_ms) + 1).cast("int")
 
 
-def gap_sessions(df: DataFrame, key_cols: list[str], time_us: Column | str, gap_us: int,
+def gap_sessions(df: DataFrame, key_cols: list[str], time: Column | str, gap: int,
                  aggregates: dict[str, tuple[Column, str]]) -> DataFrame:
     """Sessions per key: rows sorted by time form one session while each next
     time is at most ``gap`` after the previous one.
 
-    Times are in microseconds.  Rows are first aggregated per (key, cell),
-    where cells are ``gap`` wide: two rows in one cell are less than a gap
-    apart, so they are always in the same session.  Consecutive non-empty
-    cells of a key join when the first time of the later cell is at most a
-    gap after the last time of the earlier one.  A key has at most
-    (time span / gap) cells, however many rows it has.
+    ``time`` is an integer time (any unit, such as epoch milliseconds or
+    microseconds) and ``gap`` is in the same unit.  Rows are first aggregated
+    per (key, cell), where cells are ``gap`` wide: two rows in one cell are
+    less than a gap apart, so they are always in the same session.
+    Consecutive non-empty cells of a key join when the first time of the later
+    cell is at most a gap after the last time of the earlier one.  A key has at
+    most (time span / gap) cells, however many rows it has.
 
     ``aggregates`` maps an output name to (value, ``sum`` | ``count``).
-    Returns the keys, ``session_start_us``, ``session_last_us`` and the aggregates.
+    Returns the keys, ``session_first`` and ``session_last`` (first and last
+    time of the session) and the aggregates.
     """
-    t = _c(time_us)
+    t = _c(time)
     cells = (df.select(*key_cols, t.alias("_t"), *[v.alias(f"_a_{n}") for n, (v, _) in aggregates.items()])
              .where(F.col("_t").isNotNull())
-             .groupBy(*key_cols, F.floor(F.col("_t") / gap_us).alias("_cell"))
+             .groupBy(*key_cols, F.floor(F.col("_t") / gap).alias("_cell"))
              .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                   *[(F.sum(f"_a_{n}") if kind == "sum" else F.count(f"_a_{n}")).alias(n)
                     for n, (_, kind) in aggregates.items()]))
     order = Window.partitionBy(*key_cols).orderBy("_cell")
     starts = cells.withColumn(
-        "_new", F.when(F.col("_first") - F.lag("_last").over(order) <= gap_us, 0).otherwise(1))
+        "_new", F.when(F.col("_first") - F.lag("_last").over(order) <= gap, 0).otherwise(1))
     numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy(*key_cols, "_session")
-            .agg(F.min("_first").alias("session_start_us"), F.max("_last").alias("session_last_us"),
+            .agg(F.min("_first").alias("session_first"), F.max("_last").alias("session_last"),
                  *[F.sum(n).cast("bigint").alias(n) for n in aggregates])
             .drop("_session"))

@@ -88,8 +88,8 @@ def sensor_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     r = readings(spark, folder)
     s = gap_sessions(r, ["id"], F.unix_micros("arrival_ts"), SESSION_GAP_US, {
         "readings": (F.lit(1), "sum"), "vc_sum": (F.col("vc").cast("bigint"), "sum")})
-    return s.select("id", F.timestamp_micros("session_start_us").alias("session_start"),
-                    F.timestamp_micros(F.col("session_last_us") + SESSION_GAP_US).alias("session_end"),
+    return s.select("id", F.timestamp_micros("session_first").alias("session_start"),
+                    F.timestamp_micros(F.col("session_last") + SESSION_GAP_US).alias("session_end"),
                     "readings", "vc_sum")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidewater.functions.time import epoch_millis_to_ts
 from tidewater.operators.decode import decode_face_check_records, decode_user_log_records
 from tidewater.operators.joins import changelog_left_join, window_join
 from tidewater.operators.lateness import tag_late
@@ -76,8 +77,8 @@ def url_hop_uv_pv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cumulative_output(steps: DataFrame, uv_name: str = "uv") -> DataFrame:
-    start = F.timestamp_millis(F.col("period") * DAY_MS)
-    end = F.timestamp_millis(F.col("period") * DAY_MS + F.col("k") * MINUTE_MS)
+    start = epoch_millis_to_ts(F.try_multiply(F.col("period"), F.lit(DAY_MS)))
+    end = epoch_millis_to_ts(F.try_add(F.try_multiply(F.col("period"), F.lit(DAY_MS)), F.col("k") * MINUTE_MS))
     return steps.select(start.cast("timestamp_ntz").alias("window_start"), end.cast("timestamp_ntz").alias("window_end"),
                         F.col("distinct").alias(uv_name), F.col("counted").alias("pv"))
 
@@ -100,7 +101,9 @@ def day_cumulative_uv_pv_stream(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
                       boundaries=read_table(spark, folder, "user_logs", spread=False))
     day, step = step_of("action_time", DAY_MS, MINUTE_MS)
-    after_watermark = (F.floor((F.col("watermark") - day * DAY_MS) / MINUTE_MS) + 1).cast("int")
+    # Exact (decimal) and clamped to 0..steps+1 before narrowing: a step past the day counts nowhere.
+    after_watermark = F.when(F.col("watermark").isNotNull(), F.greatest(F.least(F.floor((F.col("watermark").cast("decimal(38,0)") - day.cast("decimal(38,0)") * DAY_MS) / MINUTE_MS) + 1,
+                                         F.lit(STEPS_PER_DAY + 1)), F.lit(0))).cast("int")
     first = F.greatest(step, after_watermark)
     steps = cumulative_steps(tagged, day, first, STEPS_PER_DAY, page_view(), F.col("uid"))
     return _cumulative_output(steps).select("window_start", "window_end", "uv", "pv")

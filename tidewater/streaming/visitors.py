@@ -85,7 +85,9 @@ def start_day_cumulative(records: DataFrame, output_path: str, checkpoint: str,
     def emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         day, step = step_of("action_time", DAY_MS, MINUTE_MS)
-        after_watermark = (F.floor((F.col("watermark") - day * DAY_MS) / MINUTE_MS) + 1).cast("int")
+        # Exact (decimal) and clamped to 0..steps+1 before narrowing: a step past the day counts nowhere.
+        after_watermark = F.when(F.col("watermark").isNotNull(), F.greatest(F.least(F.floor((F.col("watermark").cast("decimal(38,0)") - day.cast("decimal(38,0)") * DAY_MS) / MINUTE_MS) + 1,
+                                             F.lit(STEPS_PER_DAY + 1)), F.lit(0))).cast("int")
         counted = batch.select(day.alias("period"), F.greatest(step, after_watermark).alias("k"), "uid",
                                F.when(F.col("event_id") == PAGE_LOAD, 1).otherwise(0).alias("pv"),
                                "action_time").where(F.col("k") <= STEPS_PER_DAY)
