@@ -34,7 +34,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("doc_path"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    raw = raw.persist()
+    # Ids depend only on the file splits and row order, so the two reads below agree without caching.
     blocks = raw.groupBy("doc_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("doc_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("doc_path", "block", "_first",
