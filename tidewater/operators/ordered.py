@@ -32,7 +32,8 @@ BUCKET = "_order_bucket"
 
 def default_bucket_count(df: DataFrame) -> int:
     """Four order buckets per shuffle partition by default."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    parts = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return max(8, 4 * parts)
 
 
