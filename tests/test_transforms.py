@@ -25,6 +25,10 @@ def test_filter_project_and_views(spark):
     sums = spark.sql("SELECT sid, sum(level) AS total FROM sensor_view GROUP BY sid").collect()
     assert sorted((r.sid, r.total) for r in sums) == [("s1", 3), ("s2", 2), ("s3", 7)]
     assert partition_by_key(df, "id", partitions=3).rdd.getNumPartitions() == 3
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    typed = stream_table_view(spark, df.select("id", "vc"), "typed_view", schema=StructType(
+        [StructField("vc", LongType()), StructField("id", StringType())]))
+    assert [f.dataType for f in typed.schema.fields] == [LongType(), StringType()]
 
 
 def test_generator_is_repeatable(spark):

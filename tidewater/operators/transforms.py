@@ -47,12 +47,16 @@ def partition_by_key(df: DataFrame, *keys: Column | str, partitions: int | None
     return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
 
 
-def stream_table_view(spark: SparkSession, df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+def stream_table_view(spark: SparkSession, df: DataFrame, name: str, columns: list[str] | None = None,
+                      schema=None) -> DataFrame:
     """Name a (streaming or batch) DataFrame as a temporary view, optionally renaming its columns.
 
     The view can then be queried with ``spark.sql``; the result of such a query
-    is again a DataFrame of the same kind (a stream stays a stream).
+    is again a DataFrame of the same kind (a stream stays a stream).  With
+    ``schema`` (a ``StructType``) the returned rows are matched to it by name
+    and cast, as a typed result.
     """
     named = df.toDF(*columns) if columns else df
     named.createOrReplaceTempView(name)
-    return spark.table(name)
+    table = spark.table(name)
+    return table.to(schema) if schema is not None else table
