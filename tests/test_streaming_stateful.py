@@ -94,3 +94,18 @@ def test_join_changelog_sink(spark, data_dir, tmp_path):
     start_join_changelog(ls, cs, str(tmp_path / "changes"), str(tmp_path / "ckpt"), available_now=True).awaitTermination(300)
     changes = spark.read.parquet(str(tmp_path / "changes"))
     assert changes.where("op = '+I'").count() - changes.where("op = '-D'").count() == user_logs.face_left_join(spark, folder).count()
+
+
+def test_keyed_running_sum_resumes_after_a_stop(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/kv_lines.parquet").collect())
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    half = len(rows) // 2
+    _land(spark, rows[:half], landing + "/a", 30)
+    start_keyed_running_sum(_stream(spark, landing), out, ckpt, available_now=True).awaitTermination(300)
+    _land(spark, rows[half:], landing + "/b", 30)
+    start_keyed_running_sum(_stream(spark, landing), out, ckpt, available_now=True).awaitTermination(300)
+    streamed = spark.read.parquet(out).toPandas()
+    batch = kv.keyed_sum_running(spark, folder).toPandas()
+    cols = list(batch.columns)
+    assert normalised(streamed, cols).equals(normalised(batch, cols))
