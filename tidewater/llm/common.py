@@ -32,6 +32,17 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def where_computed(df: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are expensive to compute.
+
+    Spark moves a plain filter below the projection that computes its columns,
+    and so computes them twice (or, through several such projections, many
+    times).  A row number in the condition keeps the filter above.
+    """
+    return (df.withColumn("_row", F.monotonically_increasing_id())
+            .where(F.expr(condition) & (F.col("_row") >= 0)).drop("_row"))
+
+
 def number_within(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps.
 

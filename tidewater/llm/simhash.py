@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents, staged, where_computed
 from tidewater.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -89,7 +89,7 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
               .groupBy("place", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"))
               .agg(F.collect_list("fingerprint").alias("members")))
     pairs = F.explode(F.expr("transform(sequence(1, size(_pairs) div 2), i -> struct(_pairs[2 * i - 2] as a, _pairs[2 * i - 1] as b))"))
-    return (blocks.select(_forest("members").alias("_pairs")).where("size(_pairs) > 0")
+    return (where_computed(blocks.select(_forest("members").alias("_pairs")), "size(_pairs) > 0")
             .select(pairs.alias("_link")).select("_link.a", "_link.b").distinct())
 
 
