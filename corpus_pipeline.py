@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents, staged, where_computed
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import GOOD_SCORE, score_quality, train_on_folder
 from tidewater.llm.quality_rules import apply_quality_rules, trusted_documents
@@ -25,23 +25,24 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return apply_quality_rules(docs, trusted_documents(spark, sf_dir)).where("kept").select(*COLUMNS)
+    return where_computed(apply_quality_rules(docs, trusted_documents(spark, sf_dir)), "kept").select(*COLUMNS)
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the landed documents and labels, finds poor."""
-    return score_quality(docs, train_on_folder(spark, sf_dir)).where(F.col("score") >= GOOD_SCORE).select(*COLUMNS)
+    return where_computed(score_quality(docs, train_on_folder(spark, sf_dir)), f"score >= {GOOD_SCORE}").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and documents without an id."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages found earlier in the corpus; texts left without words go."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = where_computed(remove_repeated_passages(docs), "n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint"))).select(*COLUMNS)
 
