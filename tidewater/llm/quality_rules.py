@@ -27,6 +27,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.5
 #: At most so many trusted documents are used to count the target multinomial.
 MAX_TRUSTED = 20_000
+#: Occurrences added to both sides of a ratio, so that rare n-grams say little.
+PRIOR = 5
 SYMBOLS = r"[#*$%&|<>]"
 #: A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
@@ -91,7 +93,7 @@ def with_ngrams(df: DataFrame) -> DataFrame:
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """log(target share / corpus share) of each hash bucket.
+    """log(target count / count expected from the corpus share) of each hash bucket.
 
     ``trusted`` names target documents by ``doc_id``; ``MAX_TRUSTED`` of them
     are used.  The corpus multinomial counts every document.  Without trusted
@@ -107,8 +109,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ratios = [0.0] * N_BUCKETS
     if target_total:
         for r in counts:
-            share = (r.target + 0.5) / (target_total + 0.5 * N_BUCKETS)
-            ratios[r.bucket] = math.log(share / ((r.corpus + 0.5) / (corpus_total + 0.5 * N_BUCKETS)))
+            expected = r.corpus * target_total / corpus_total
+            ratios[r.bucket] = math.log((r.target + PRIOR) / (expected + PRIOR))
     return ratios
 
 
