@@ -73,3 +73,18 @@ def test_key_value_and_temperature_lines(spark):
     got = [(r.city, r.temperature, r.timestamp) for r in temps.valid.orderBy("seq").collect()]
     assert [g[0] for g in got] == ["Velmora", " velmora ", "Oslo", "Oslo"]
     assert got[1][1] != got[1][1] and got[2][1] == 2.5 and got[3][1] == 10.0
+
+
+def test_refusals_of_almost_valid_values(spark):
+    """Made-up values that Spark's own parsers would accept."""
+    from tidewater.operators.decode import decode_order_lines, decode_temperature_lines, decode_traffic_records
+    good = '{"user_id":1,"session_id":"it\'s","event_id":"e","event_time":5}'
+    texts = [good, good + " trailing", good + good, "{'user_id':1}", good + "\n"]
+    records = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "kafka_partition int, kafka_offset long, value string")
+    assert sorted(r.kafka_offset for r in decode_traffic_records(records).valid.collect()) == [0, 4]
+    lines = "seq long, arrival_ts timestamp, line string"
+    warm = spark.createDataFrame([(1, None, "Oslo,16.9F,5"), (2, None, "Oslo,16.9d,5"), (3, None, "Oslo,16.9,5")], lines)
+    assert [r.seq for r in decode_temperature_lines(warm).valid.collect()] == [3]
+    order = '{"order_id":"o","customer_id":"c","product_id":"p","quantity":"3d","price":"2.5f","order_time":"2024-01-15T10:00:00"}'
+    row = decode_order_lines(spark.createDataFrame([(1, None, order)], lines)).valid.first()
+    assert (row.quantity, row.price) == (0, 0.0)

@@ -49,3 +49,9 @@ def test_iso_local_time(spark):
     assert _one(spark, iso_local_to_ts(F.col("s")), "2024-01-15T10:00:05.250") is not None
     for bad in ["2024-01-15", "2024-01-15T10:00:05Z", "unknown", "2024-02-30T00:00:00"]:
         assert _one(spark, iso_local_to_ts(F.col("s")), bad) is None, bad
+
+
+def test_java_split_is_linear_in_long_separator_runs(spark):
+    from tidewater.functions.text import NON_WORD_RUN, java_split
+    df = spark.createDataFrame([("a" + "-" * 100_000 + "b" + "." * 100_000,)], "line string")
+    assert df.select(java_split("line", NON_WORD_RUN).alias("t")).first().t == ["a", "b"]

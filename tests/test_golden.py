@@ -14,17 +14,13 @@ BASE = datetime.datetime(2024, 1, 15, 10, 0, 0, tzinfo=UTC)
 LINE_SCHEMA = "seq long, arrival_ts timestamp, line string"
 RECORD_SCHEMA = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
 
+# Made up for the tests: (id, customer, product, quantity, price, time of 15 January 2024).
 ORDERS = [
-    ("order-001", "customer-1", "product-A", 2, 25.50, "10:00:00"),
-    ("order-002", "customer-2", "product-B", 1, 15.99, "10:00:05"),
-    ("order-003", "customer-1", "product-A", 3, 25.50, "10:00:10"),
-    ("order-004", "customer-3", "product-C", 1, 99.99, "10:00:15"),
-    ("order-005", "customer-2", "product-B", 2, 15.99, "10:00:20"),
-    ("order-006", "customer-1", "product-A", 1, 25.50, "10:00:25"),
-    ("order-007", "customer-4", "product-D", 4, 12.75, "10:00:35"),
-    ("order-008", "customer-2", "product-B", 1, 15.99, "10:00:40"),
-    ("order-009", "customer-3", "product-C", 2, 99.99, "10:00:45"),
-    ("order-010", "customer-1", "product-A", 1, 25.50, "09:59:50"),
+    ("k1", "ida", "lamp", 3, 4.10, "10:00:01"),
+    ("k2", "olof", "rug", 1, 80.05, "10:00:09"),
+    ("k3", "ida", "lamp", 2, 4.10, "10:00:03"),
+    ("k4", "ines", "vase", 5, 7.77, "10:00:31"),
+    ("k5", "olof", "rug", 1, 80.05, "10:00:08"),
 ]
 
 
@@ -39,18 +35,17 @@ def _order_lines():
 
 def test_product_sales_with_a_late_order(table_folder, spark):
     folder = table_folder("order_lines", _order_lines(), LINE_SCHEMA)
+    # k4 moves the watermark to 10:00:26, so the window of k5 has closed.
     sales = orders.product_sales(spark, folder).collect()
-    assert len(sales) == 9
-    spent = {(r.product_id, r.window_start): str(r.total_spent) for r in sales}
-    assert spent[("product-A", "2024-01-15T10:00:00Z")] == "51.00"
-    assert spent[("product-C", "2024-01-15T10:00:40Z")] == "199.98"
-    first = [r.json for r in sales if r.product_id == "product-A" and r.window_start == "2024-01-15T10:00:00Z"][0]
-    assert first == ('{"product_id":"product-A","total_quantity":2,"total_spent":51.00,'
-                     '"window_start":"2024-01-15T10:00:00Z","window_end":"2024-01-15T10:00:10Z"}')
+    assert {(r.product_id, r.window_start, r.total_quantity, str(r.total_spent)) for r in sales} == {
+        ("lamp", "2024-01-15T10:00:00Z", 5, "20.50"), ("rug", "2024-01-15T10:00:00Z", 1, "80.05"),
+        ("vase", "2024-01-15T10:00:30Z", 5, "38.85")}
+    assert [r.json for r in sales if r.product_id == "vase"] == [
+        '{"product_id":"vase","total_quantity":5,"total_spent":38.85,'
+        '"window_start":"2024-01-15T10:00:30Z","window_end":"2024-01-15T10:00:40Z"}']
     late = orders.late_orders(spark, folder).collect()
-    assert [(r.order_id, r.watermark) for r in late] == [("order-010", 1705312840000)]
-    batch = orders.product_sales_batch(spark, folder).collect()
-    assert sum(r.orders for r in batch) == 10
+    assert [(r.order_id, r.watermark - int(BASE.timestamp()) * 1000) for r in late] == [("k5", 26_000)]
+    assert sum(r.orders for r in orders.product_sales_batch(spark, folder).collect()) == 5
 
 
 def test_order_defaults_and_refusals(table_folder, spark):
@@ -70,32 +65,30 @@ def test_order_defaults_and_refusals(table_folder, spark):
 
 
 def test_user_running_totals(table_folder, spark):
-    amounts = [("1", 100), ("2", 200), ("1", 100), ("1", 400), ("2", 500)]
+    amounts = [("ines", 12.5), ("ines", 0.25), ("olof", 31), ("ines", 7)]
     lines = [(i + 1, BASE, json.dumps({"order_id": f"o{i}", "customer_id": c, "product_id": "p", "quantity": 1,
                                         "price": a, "order_time": "2024-01-15T10:00:00"}))
              for i, (c, a) in enumerate(amounts)]
     folder = table_folder("order_lines", lines, LINE_SCHEMA)
     got = [(str(r.total), r["count"]) for r in orders.user_order_running_totals(spark, folder).orderBy("seq").collect()]
-    assert got == [("100.00", 1), ("200.00", 1), ("200.00", 2), ("600.00", 3), ("700.00", 2)]
+    assert got == [("12.50", 1), ("12.75", 2), ("31.00", 1), ("19.75", 3)]
     msg = orders.user_order_running_totals(spark, folder).orderBy("seq").first().message
-    assert msg == "User: 1, Order: o0, Amount: 100.00, Total: 100.00, Count: 1"
+    assert msg == "User: ines, Order: o0, Amount: 12.50, Total: 12.50, Count: 1"
 
 
 def test_sensor_lines_and_windows(table_folder, spark):
-    # Readings modelled on a prose header followed by sensor rows, all arriving in one window.
-    raw = ["Sensor data:", "", "sensor1,1642147200000,10", "sensor2,1642147380000,15", "sensor3,1642147380000,8",
-           "sensor1,1642147320000,12", "sensor2,1642147440000,20", "id,ts,vc", "s,1, 2", "s,1,99999999999", "s,1,2,extra"]
+    # Made up for the test: five readings of two wells and lines that are no readings.
+    raw = ["levels of today", "well-n,500,41", "well-s,620,7", "", "well-n,480,2", "well-n,910,30", "well-s,600,1",
+           "id,ts,vc", "w,1, 2", "w,1,99999999999", "w,1,2,extra"]
     lines = [(i + 1, BASE + datetime.timedelta(milliseconds=i), l) for i, l in enumerate(raw)]
     folder = table_folder("sensor_lines", lines, LINE_SCHEMA)
     decoded = sensors.decode_sensor_csv(spark, folder)
     assert decoded.count() == 6
     reduce = {r.id: (r.ts, r.vc) for r in sensors.sensor_window_reduce(spark, folder).collect()}
-    assert reduce["sensor1"] == (1642147320000, 22)
-    assert reduce["sensor2"] == (1642147440000, 35)
-    assert reduce["sensor3"] == (1642147380000, 8)
+    assert reduce["well-n"] == (910, 73) and reduce["well-s"] == (600, 8)
     collect = {r.id: r for r in sensors.sensor_window_collect(spark, folder).collect()}
-    assert collect["sensor1"]["count"] == 2 and [x.vc for x in collect["sensor1"].readings] == [10, 12]
-    assert collect["sensor1"].window_start == "2024-01-15 10:00:00.000"
+    assert collect["well-n"]["count"] == 3 and [x.vc for x in collect["well-n"].readings] == [41, 2, 30]
+    assert collect["well-n"].window_start == "2024-01-15 10:00:00.000"
 
 
 def test_session_windows_merge_at_exactly_one_gap(table_folder, spark):
@@ -132,13 +125,13 @@ def test_join_changelog_retracts_padded_row(table_folder, spark):
 
 
 def test_window_join_pairs_in_same_window(table_folder, spark):
-    logs = [_record(0, i, i, {"uid": u, "event_id": "e", "action_time": t * 1000})
-            for i, (u, t) in enumerate([(1, 1), (1, 2), (2, 3), (3, 4)])]
-    checks = [_record(0, i, i, {"uid": u, "face_status": 1, "ts": t * 1000})
-              for i, (u, t) in enumerate([(1, 1), (1, 11), (2, 2), (2, 12), (3, 14), (4, 15)])]
+    # Seconds since the epoch; windows are 100 s wide.  User 5: 2 events x 1 check, then 1 x 2; user 6: none together.
+    events, seen = [(5, 20), (5, 99), (5, 130), (6, 250)], [(5, 0), (5, 100), (5, 199), (6, 310), (8, 20)]
+    logs = [_record(0, i, i, {"uid": u, "event_id": "e", "action_time": t * 1000}) for i, (u, t) in enumerate(events)]
+    checks = [_record(0, i, i, {"uid": u, "face_status": 1, "ts": t * 1000}) for i, (u, t) in enumerate(seen)]
     table_folder("user_logs", logs, RECORD_SCHEMA)
     folder = table_folder("face_checks", checks, RECORD_SCHEMA)
-    assert user_logs.face_window_join(spark, folder).count() == 7
+    assert user_logs.face_window_join(spark, folder).count() == 4
 
 
 def test_cumulative_windows_fill_idle_steps(table_folder, spark):

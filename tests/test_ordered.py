@@ -74,9 +74,15 @@ def test_sliding_count_window(spark):
 
 
 def test_changelog_of_grouped_sum(spark):
-    rows = [(1, "s1", 1), (2, "s1", 2), (3, "s2", 2), (4, "s3", 3), (5, "s3", 4), (6, "s3", 0)]
+    rows = [(1, "b", 8), (2, "a", 5), (3, "b", 0), (4, "b", -3), (5, "a", 6)]
     df = spark.createDataFrame(rows, "seq long, id string, vc long")
     out = changelog_of_running(df, ["id"], ["seq"], "vc", "vc_sum", buckets=2)
     got = sorted((r.seq, r.op, r.id, r.vc_sum) for r in out.collect())
-    assert got == [(1, "+I", "s1", 1), (2, "+U", "s1", 3), (2, "-U", "s1", 1), (3, "+I", "s2", 2),
-                   (4, "+I", "s3", 3), (5, "+U", "s3", 7), (5, "-U", "s3", 3)]
+    assert got == [(1, "+I", "b", 8), (2, "+I", "a", 5), (4, "+U", "b", 5), (4, "-U", "b", 8),
+                   (5, "+U", "a", 11), (5, "-U", "a", 5)]
+
+
+def test_sliding_sums_of_a_null_key(spark):
+    df = spark.createDataFrame([(i, None, 1) for i in range(1, 6)], "seq long, k string, v long")
+    out = sliding_count_sum(df, ["k"], ["seq"], "v", size=2, slide=1, buckets=2)
+    assert [r["sum"] for r in out.orderBy("seq").collect()] == [1, 2, 2, 2, 2]

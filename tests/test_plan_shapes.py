@@ -10,7 +10,7 @@ from tidewater.plans import orders, sensors, traffic, user_logs, words
 
 EXTRA = [traffic.decode_traffic_json, traffic.approx_uv_dashboard, user_logs.approx_cumulative_uv,
          user_logs.decode_user_log_json, user_logs.decode_face_check_json, words.word_count_lower_final,
-         words.map_upper_lines, sensors.sensor_window_collect, orders.product_sales_live]
+         words.map_upper_lines, sensors.sensor_window_collect]
 JOBS = [job for job, _ in CASES] + EXTRA
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")

@@ -4,7 +4,7 @@ Java's split differs from Spark's ``split``: trailing empty tokens are
 dropped, a positive-width match at the start yields a leading empty token, an
 empty input yields one empty token, and an input made only of separators
 yields no token at all.  Spark keeps trailing empty tokens, so
-:func:`java_split` strips trailing separators first.  Both engines use the
+:func:`java_split` strips trailing separators first, in one pass over the text.  Both engines use the
 same regular-expression dialect, so ``\\W`` and ``\\s`` are ASCII classes.
 """
 
@@ -24,7 +24,9 @@ WORD_SEPARATORS = {"whitespace": WHITESPACE_RUN, "non_word": NON_WORD_RUN, "spac
 def java_split(col: Column | str, pattern: str) -> Column:
     """Split ``col`` at every match of ``pattern`` the way Java's split does."""
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    separator = pattern.removesuffix("+")
+    # A run is tried from its first separator only, so long runs inside a text cost no more than their length.
+    stripped = F.regexp_replace(c, f"(?<!{separator}){separator}++\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

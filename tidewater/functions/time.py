@@ -22,7 +22,7 @@ def epoch_millis_to_ts(col: Column | str) -> Column:
     Values a TIMESTAMP cannot hold give NULL instead of failing the job.
     """
     c = _c(col)
-    return F.when(F.abs(c) <= MAX_EPOCH_MILLIS, F.timestamp_millis(c))
+    return F.when(c.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(c))
 
 
 def epoch_seconds_to_ts(col: Column | str) -> Column:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.functions.numbers import INTEGER_TEXT, java_float, strict_int, strict_long
+from tidewater.functions.numbers import INTEGER_TEXT, java_float, number_or_null, strict_int, strict_long
 from tidewater.functions.text import WHITESPACE_RUN, java_split
 from tidewater.functions.time import epoch_millis_to_ts, iso_local_to_ts
 
@@ -142,8 +142,16 @@ def _field(name: str) -> Column:
 
 
 def _not_an_object(raw: Column, keys: Column) -> Column:
-    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not one object."""
-    return raw.isNull() | keys.isNull()
+    """True when ``raw`` is NULL, empty, not JSON, or JSON that is not exactly one object.
+
+    Spark's JSON functions stop after the first object and accept single
+    quotes.  Inside brackets, trailing text or a second object breaks the
+    array; a single quote outside double-quoted strings is looked for where
+    the text has one at all.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
+    single_quoted = raw.contains("'") & F.regexp_replace(raw, r'"(?:[^"\\]|\\.)*+"', "").contains("'")
+    return raw.isNull() | keys.isNull() | ~alone | single_quoted
 
 
 # Order JSON: field names as produced.
@@ -161,9 +169,9 @@ def decode_order_lines(lines: DataFrame) -> Decoded:
     """
     parsed = _with_json_fields(lines, "line", ORDER_FIELDS, ["seq", "arrival_ts"])
     raw, keys = F.col("line"), F.col("_keys")
-    q_num = _field("quantity").try_cast("double")
+    q_num = number_or_null(_field("quantity"))
     quantity = F.coalesce(q_num.try_cast("int"), F.lit(0))
-    price = F.coalesce(_field("price").try_cast("double"), F.lit(0.0))
+    price = F.coalesce(number_or_null(_field("price")), F.lit(0.0))
     order_text = F.coalesce(_field("order_time"), F.lit("unknown"))
     order_time = iso_local_to_ts(order_text)
     missing = F.size(F.array_except(F.array(*[F.lit(n) for n in ORDER_FIELDS]), F.coalesce(keys, F.array().cast("array<string>")))) > 0

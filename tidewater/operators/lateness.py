@@ -35,14 +35,14 @@ def watermark_replay(df: DataFrame, event_ms: Column | str, order_cols: list[str
         earlier = F.lit(seen_before).cast("bigint")
         out = (out.withColumn("max_seen_before", F.greatest("max_seen_before", earlier))
                .withColumn("max_seen", F.greatest("max_seen", earlier)))
-    return (out.withColumn("watermark_before", F.col("max_seen_before") - F.lit(delay_ms))
-            .withColumn("watermark_after", F.col("max_seen") - F.lit(delay_ms)))
+    return (out.withColumn("watermark_before", F.try_subtract(F.col("max_seen_before"), F.lit(delay_ms)))
+            .withColumn("watermark_after", F.try_subtract(F.col("max_seen"), F.lit(delay_ms))))
 
 
 def tumbling_end_ms(event_ms: Column | str, size_ms: int) -> Column:
     """End (epoch ms, exclusive) of the epoch-aligned tumbling window holding ``event_ms``."""
     e = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return F.try_add(e - F.pmod(e, F.lit(size_ms)), F.lit(size_ms))
+    return F.try_add(e, F.lit(size_ms) - F.pmod(e, F.lit(size_ms)))
 
 
 def tag_late(df: DataFrame, event_ms: Column | str, order_cols: list[str], window_ms: int,

@@ -23,11 +23,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 BUCKET = "_order_bucket"
+#: Sampled rows per bucket when boundaries cannot be taken from quantiles of a number.
+SAMPLE_PER_BUCKET = 20
 
 
 def default_bucket_count(df: DataFrame) -> int:
@@ -49,6 +50,20 @@ def _numeric_order_value(df: DataFrame, name: str) -> Column | None:
     return None
 
 
+def _with_sampled_bucket(df: DataFrame, order_cols: list[str], n: int, boundaries: DataFrame | None) -> DataFrame:
+    """Buckets for orders that start with text: ``n - 1`` evenly spaced rows of a bounded sample part them."""
+    names = [c for c in order_cols if boundaries is None or c in boundaries.columns]
+    rows = (df if boundaries is None else boundaries).select(*names)
+    sample = rows.orderBy(F.xxhash64(*names), *names).limit(SAMPLE_PER_BUCKET * n)
+    ordered = sample.orderBy(*names).collect()
+    cuts = [ordered[i * len(ordered) // n] for i in range(1, n)] if ordered else []
+    if not cuts:
+        return df.withColumn(BUCKET, F.lit(0))
+    typed = [F.struct(*[F.lit(v).cast(rows.schema[c].dataType).alias(c) for c, v in zip(names, cut)]) for cut in cuts]
+    key = F.struct(*[F.col(c).alias(c) for c in names])
+    return df.withColumn(BUCKET, F.size(F.filter(F.array(*typed), lambda cut: cut <= key)))
+
+
 def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None = None,
                       boundaries: DataFrame | None = None) -> DataFrame:
     """Add ``_order_bucket``: an int that never decreases along ``order_cols``.
@@ -61,31 +76,19 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
     quantiles (a bounded list of ``buckets`` numbers collected to the driver)
     and the bucket is assigned with a JVM-side binary search, so the
     assignment is a deterministic function of the row and survives task
-    retries.  Otherwise the rows are range-partitioned on the full order and
-    the partition number is written to the shared checkpoint folder (or,
-    when none is configured, kept in memory and on disk), which fixes the
-    assignment before anything reads it twice.
+    retries.  Otherwise the boundaries are picked from a sample of the full
+    order, and the bucket is again a function of the row alone.
     """
     n = buckets or default_bucket_count(df)
     value = _numeric_order_value(df, order_cols[0])
     if value is None:
-        ranged = df.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id())
-        spark = df.sparkSession
-        if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-            from tidewater.session import checkpoint_root
-            checkpoint_root(spark)
-            return ranged.checkpoint(eager=True)
-        # Without a shared checkpoint folder the assignment is fixed by keeping
-        # it: a lost block is recomputed from the same range partitioner.
-        kept = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
+        return _with_sampled_bucket(df, order_cols, n, boundaries)
     from pyspark.ml.feature import Bucketizer
 
     keyed = df.withColumn("_order_value", value)
     source = keyed if boundaries is None else boundaries.select(_numeric_order_value(boundaries, order_cols[0]).alias("_order_value"))
     probabilities = [i / n for i in range(1, n)]
-    cuts = source.approxQuantile("_order_value", probabilities, 0.5 / n) if n > 1 else []
+    cuts = source.approxQuantile("_order_value", probabilities, max(0.001, 0.5 / n)) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     if len(splits) < 3:
         return df.withColumn(BUCKET, F.lit(0))
@@ -208,7 +211,10 @@ def sliding_count_sum(df: DataFrame, partition_cols: list[str], order_cols: list
     # Only rows exactly `size` before a firing row are needed on the other side.
     earlier = numbered.where((F.col("row_no") + size) % slide == 0).select(
         *partition_cols, (F.col("row_no") + size).alias("row_no"), F.col("_prefix").alias("_prefix_before"))
-    joined = firing.join(earlier, list(partition_cols) + ["row_no"], "left")
+    # Null-safe, so that rows with a NULL key find their own earlier rows.
+    before = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in [*partition_cols, "row_no"]], "_prefix_before")
+    same = [firing[c].eqNullSafe(before[f"_e_{c}"]) for c in [*partition_cols, "row_no"]]
+    joined = firing.join(before, same, "left").drop(*[f"_e_{c}" for c in [*partition_cols, "row_no"]])
     total = F.col("_prefix") - F.coalesce(F.col("_prefix_before"), F.lit(0))
     return joined.withColumn("sum", total).drop("_prefix", "_prefix_before")
 

@@ -11,6 +11,7 @@ wide, so a busy key never needs a sort of all its rows in one task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType
 
 from tidewater.functions.time import epoch_millis_to_ts
 
@@ -22,18 +23,34 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+UNIT_MS = {"second": 1000, "minute": MINUTE_MS, "hour": 3_600_000, "day": DAY_MS}
+
+
+def window_millis(size: str) -> int:
+    """Milliseconds of a window size such as ``10 seconds`` or ``1 minute``."""
+    amount, unit = size.split()
+    return int(amount) * UNIT_MS[unit.removesuffix("s")]
+
+
 def tumbling(df: DataFrame, time_col: str, size: str, keys: list[str], aggregates: list[Column],
              ntz: bool = True) -> DataFrame:
     """Aggregate per key and epoch-aligned tumbling window [start, start + size).
 
-    Returns ``window_start``/``window_end`` (TIMESTAMP_NTZ wall-clock UTC when
-    ``ntz``) followed by the keys and aggregates.
+    ``time_col`` is a timestamp or a bigint of epoch milliseconds.  Rows without
+    a time are left out; rows whose time no TIMESTAMP can hold are counted in
+    windows of their own, whose bounds are NULL.  Returns ``window_start`` and
+    ``window_end`` (TIMESTAMP_NTZ wall-clock UTC when ``ntz``) followed by the
+    keys and aggregates.
     """
-    grouped = df.groupBy(F.window(time_col, size).alias("_w"), *keys).agg(*aggregates)
+    width, t = window_millis(size), F.col(time_col)
+    millis = t if isinstance(df.schema[time_col].dataType, LongType) else F.floor(F.unix_micros(t) / 1000)
+    # Whole numbers throughout: a division in doubles would misplace times beyond 2^53.
+    step = F.try_subtract(millis, F.pmod(millis, F.lit(width)))
+    grouped = (df.where(t.isNotNull()).groupBy(F.coalesce(step, F.lit(-(1 << 63))).alias("_start"), *keys).agg(*aggregates))
     kind = "timestamp_ntz" if ntz else "timestamp"
-    return grouped.select(F.col("_w.start").cast(kind).alias("window_start"),
-                          F.col("_w.end").cast(kind).alias("window_end"),
-                          *[c for c in grouped.columns if c != "_w"])
+    return grouped.select(epoch_millis_to_ts("_start").cast(kind).alias("window_start"),
+                          epoch_millis_to_ts(F.try_add(F.col("_start"), F.lit(width))).cast(kind).alias("window_end"),
+                          *[c for c in grouped.columns if c != "_start"])
 
 
 def hopping_from_steps(df: DataFrame, event_ms: Column | str, step_ms: int, size_ms: int, keys: list[str],
@@ -110,7 +127,7 @@ def step_of(event_ms: Column | str, period_ms: int, step_ms: int) -> tuple[Colum
     """(period index, first cumulative step whose window end is after ``event_ms``)."""
     e = _c(event_ms)
     period = F.floor(e / period_ms).cast("bigint")
-    return period, (F.floor((e - period * period_ms) / step_ms) + 1).cast("int")
+    return period, (F.floor(F.pmod(e, F.lit(period_ms)) / step_ms) + 1).cast("int")
 
 
 def gap_sessions(df: DataFrame, key_cols: list[str], time: Column | str, gap: int,
@@ -139,7 +156,7 @@ def gap_sessions(df: DataFrame, key_cols: list[str], time: Column | str, gap: in
                     for n, (_, kind) in aggregates.items()]))
     order = Window.partitionBy(*key_cols).orderBy("_cell")
     starts = cells.withColumn(
-        "_new", F.when(F.col("_first") - F.lag("_last").over(order) <= gap, 0).otherwise(1))
+        "_new", F.when(F.try_subtract(F.col("_first"), F.lag("_last").over(order)) <= gap, 0).otherwise(1))
     numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy(*key_cols, "_session")
             .agg(F.min("_first").alias("session_first"), F.max("_last").alias("session_last"),

@@ -23,7 +23,7 @@ def key_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines' arrival order (``seq``), for bucket boundaries that need no decoding."""
-    return read_table(spark, folder, "kv_lines", spread=False)
+    return read_table(spark, folder, "kv_lines")
 
 
 def decode_key_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,20 +67,17 @@ def kv_count_slide_sum(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("key", "row_no", "seq", "sum")
 
 
-def doubled_values(spark: SparkSession, folder: str):
-    """(rows with the value doubled, rows whose doubled value leaves the 64-bit range)."""
-    kv = key_values(spark, folder)
-    tagged = kv.withColumn("doubled", F.try_multiply(F.col("value"), F.lit(2).cast("bigint")))
-    ok = tagged.where(F.col("doubled").isNotNull()).select("seq", "key", "doubled")
-    overflow = tagged.where(F.col("doubled").isNull()).select(
-        "seq", F.concat_ws(" ", "key", F.col("value").cast("string")).alias("raw"),
-        F.lit("doubled value overflows 64 bits").alias("reason"))
-    return ok, overflow
+def doubled_values(kv: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Double every ``value``: the rows that fit 64 bits, and the rows that do not with their exact product."""
+    doubled = F.try_multiply(F.col("value"), F.lit(2).cast("bigint"))
+    fitting = kv.where(doubled.isNotNull()).select("seq", "key", doubled.alias("doubled"))
+    exact = (F.col("value").cast(EXACT) * 2).cast(EXACT)
+    return fitting, kv.where(F.col("value").isNotNull() & doubled.isNull()).select("seq", "key", "value", exact.alias("doubled"))
 
 
 def map_double_values(spark: SparkSession, folder: str) -> DataFrame:
     """One-to-one map: every decoded row with its value times two (overflowing rows are quarantined)."""
-    return doubled_values(spark, folder)[0]
+    return doubled_values(key_values(spark, folder))[0]
 
 
 # Oracles.  DECODED_KV_SQL restates the line rule with DuckDB's regex split.

@@ -36,7 +36,7 @@ def sensor_group_sum(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The per-sensor level sum as +I / -U / +U changelog rows, one set per reading."""
     r = readings(spark, folder).select("seq", "id", F.col("vc").cast("bigint").alias("vc"))
-    arrivals = read_table(spark, folder, "sensor_lines", spread=False)
+    arrivals = read_table(spark, folder, "sensor_lines")
     return changelog_of_running(r, ["id"], ["seq"], "vc", "vc_sum", boundaries=arrivals)
 
 

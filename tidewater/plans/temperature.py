@@ -28,7 +28,7 @@ def temperature_count_max(spark: SparkSession, folder: str) -> DataFrame:
     t = temperatures(spark, folder).select("seq", "city", "temperature", "timestamp")
     out = count_window(t, ["city"], ["seq"], 5, [
         F.min("seq").alias("first_seq"), F.max("temperature").alias("temperature"),
-        F.min_by("timestamp", "seq").alias("timestamp")], boundaries=read_table(spark, folder, "temperature_lines", spread=False))
+        F.min_by("timestamp", "seq").alias("timestamp")], boundaries=read_table(spark, folder, "temperature_lines"))
     return out.select("city", F.col("window_no").alias("block_no"), "first_seq", "temperature", "timestamp")
 
 

@@ -48,7 +48,7 @@ def page_view() -> Column:
 
 def uv_pv_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Unique visitors and page views per one-minute window, every valid record counted."""
-    return tumbling(valid_logs(spark, folder), "rt", "1 minute", [], [
+    return tumbling(valid_logs(spark, folder), "action_time", "1 minute", [], [
         F.count_distinct("uid").alias("uv"), F.count_if(F.col("event_id") == PAGE_LOAD).alias("pv")])
 
 
@@ -59,8 +59,8 @@ def uv_pv_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     arrival order; a record whose window has closed is dropped.
     """
     tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
-                      boundaries=read_table(spark, folder, "user_logs", spread=False))
-    return tumbling(tagged.where(~F.col("is_late")), "rt", "1 minute", [], [
+                      boundaries=read_table(spark, folder, "user_logs"))
+    return tumbling(tagged.where(~F.col("is_late")), "action_time", "1 minute", [], [
         F.count_distinct("uid").alias("uv"), F.count_if(F.col("event_id") == PAGE_LOAD).alias("pv")])
 
 
@@ -99,7 +99,7 @@ def day_cumulative_uv_pv_stream(spark: SparkSession, folder: str) -> DataFrame:
     in later steps and emitted steps never change.
     """
     tagged = tag_late(valid_logs(spark, folder, keep=("kafka_ts",)), "action_time", ARRIVAL_ORDER, MINUTE_MS, 0,
-                      boundaries=read_table(spark, folder, "user_logs", spread=False))
+                      boundaries=read_table(spark, folder, "user_logs"))
     day, step = step_of("action_time", DAY_MS, MINUTE_MS)
     # Exact (decimal) and clamped to 0..steps+1 before narrowing: a step past the day counts nowhere.
     after_watermark = F.when(F.col("watermark").isNotNull(), F.greatest(F.least(F.floor((F.col("watermark").cast("decimal(38,0)") - day.cast("decimal(38,0)") * DAY_MS) / MINUTE_MS) + 1,

@@ -16,22 +16,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one landed table.
 
-    Parquet splits only at row-group boundaries, so a small table landed as
-    one file is scanned by one task.  With ``spread`` such a scan (fewer
-    splits than the cluster's cores) is redistributed round-robin before the
-    decoding work; a large table already has more splits than cores and is
-    left as it is.
+    How finely it is split follows from its row groups and from
+    ``spark.sql.files.maxPartitionBytes``; nothing is shuffled to decode it.
     """
     ensure_session_defaults(spark)
-    df = spark.read.parquet(table_path(folder, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

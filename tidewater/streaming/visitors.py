@@ -99,7 +99,7 @@ def start_day_cumulative(records: DataFrame, output_path: str, checkpoint: str,
         marks = f"{state}/marks"
         latest = latest_state_before(session, marks, batch_id)
         previous = session.read.parquet(latest).first()["seen"] if latest else None
-        current = max(v for v in (previous, seen_now) if v is not None) if (previous or seen_now) else None
+        current = max((v for v in (previous, seen_now) if v is not None), default=None)
         session.createDataFrame([(batch_id, current)], "batch bigint, seen bigint").write.mode("overwrite").parquet(
             f"{marks}/b={batch_id}")
         out = f"{output_path.rstrip('/')}/batch={batch_id}"
