@@ -49,8 +49,8 @@ def test_statistics_match_a_plain_count(docs):
 
 
 def test_rules_judge_junk_and_clean_text(spark, docs, empty):
-    clean = [(100 + i, " ".join(f"tide{(i * 7 + k) % 40}" for k in range(80))) for i in range(20)]
-    junk = [(200 + i, " ".join(f"tide{(i * 7 + k) % 40}*** |" for k in range(80))) for i in range(3)]
+    clean = [(100 + i, " ".join(f"tide{(i * 7 + k) % 97}" for k in range(80))) for i in range(20)]
+    junk = [(200 + i, " ".join(f"tide{(i * 7 + k) % 97}*** |" for k in range(80))) for i in range(3)]
     table = spark.createDataFrame(clean + junk, "doc_id long, text string")
     trusted = table.where("doc_id < 110").select("doc_id")
     kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(table, trusted).collect()}
