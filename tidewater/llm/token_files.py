@@ -1,9 +1,9 @@
 """Token ids as Arrow stream files of equal-length sequences with masks.
 
 Each file is an Arrow IPC stream whose record batches hold fixed-size lists:
-``tokens`` (unsigned 32-bit ids), ``mask`` (``PADDING``, ``TOKEN`` or
-``DOCUMENT_END``) and ``documents`` (ids of the documents that end in the
-sequence).  A reader maps the file into memory and reaches sequence *i* of a
+``tokens`` (unsigned 16-bit ids, 32-bit for larger vocabularies) and ``mask``
+(false for padding), and beside them lists of the ``documents`` that end in the
+sequence and the places of their ``ends``.  A reader maps the file into memory and reaches sequence *i* of a
 batch at a fixed distance, without copying or decoding.
 
 Documents lie in ascending ``doc_id`` order over all files; only the last
@@ -27,7 +27,6 @@ from tidewater.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 END_ID = 2
-PADDING, TOKEN, DOCUMENT_END = 0, 1, 2
 
 
 def _store(path: str):
@@ -35,17 +34,23 @@ def _store(path: str):
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
-def _sequence_schema(size: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), size)), ("mask", pa.list_(pa.uint8(), size)),
-                      ("documents", pa.list_(pa.int64()))])
+def _sequence_schema(size: int, ids: pa.DataType) -> pa.Schema:
+    return pa.schema([("tokens", pa.list_(ids, size)), ("mask", pa.list_(pa.bool_(), size)),
+                      ("documents", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32()))])
 
 
-def _batch(tokens: np.ndarray, mask: np.ndarray, ended: list, size: int) -> pa.RecordBatch:
-    """Sequences of ``size`` tokens; ``ended`` are the documents whose ends the mask marks, in order."""
-    bounds = np.append(0, np.cumsum((mask.reshape(-1, size) == DOCUMENT_END).sum(1))).astype(np.int32)
+def _batch(tokens: np.ndarray, ends: list[int], ended: list, schema: pa.Schema, size: int) -> pa.RecordBatch:
+    """Sequences of ``size`` tokens, the last one padded; document ``ended[i]`` ends at token ``ends[i]``."""
+    rows = -(-len(tokens) // size)
+    padded = np.zeros(rows * size, schema.field("tokens").type.value_type.to_pandas_dtype())
+    padded[:len(tokens)] = tokens
+    places = np.array(ends, np.int64)
+    bounds = pa.array(np.searchsorted(places, np.arange(rows + 1) * size).astype(np.int32))
     return pa.RecordBatch.from_arrays(
-        [pa.FixedSizeListArray.from_arrays(pa.array(tokens), size), pa.FixedSizeListArray.from_arrays(pa.array(mask), size),
-         pa.ListArray.from_arrays(pa.array(bounds), pa.array(ended, pa.int64()))], schema=_sequence_schema(size))
+        [pa.FixedSizeListArray.from_arrays(pa.array(padded), size),
+         pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * size) < len(tokens)), size),
+         pa.ListArray.from_arrays(bounds, pa.array(ended, pa.int64())),
+         pa.ListArray.from_arrays(bounds, pa.array((places % size).astype(np.int32)))], schema=schema)
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -56,27 +61,26 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, size: int = S
     it alone; rows without a ``doc_id`` come first.  A task writes under a name
     of its own and renames the finished file, so a repeated task does no harm.
     """
+    from tokenizers import Tokenizer
+
     end = end_id.to_bytes(4, "little")
+    ids_type = pa.uint16() if max(end_id, Tokenizer.from_file(vocabulary).get_vocab_size()) < 1 << 16 else pa.uint32()
 
     def write(batches):
         store, folder = _store(path)
         store.create_dir(folder)
         part = TaskContext.get().partitionId()
         name, own = f"{folder}/part-{part:06d}.arrows", f"{folder}/.{uuid.uuid4().hex}"
-        encode, schema, total = word_encoder(vocabulary), _sequence_schema(size), 0
+        encode, schema, total = word_encoder(vocabulary), _sequence_schema(size, ids_type), 0
         held, ends, ended, waiting = [], [], [], 0
         with store.open_output_stream(own) as sink, pa.ipc.new_stream(sink, schema) as writer:
             def flush(last: bool) -> None:
                 nonlocal held, ends, ended, waiting
                 tokens = np.frombuffer(b"".join(held), "<u4")
                 full = len(tokens) if last else len(tokens) // size * size
-                padded = -(-full // size) * size
-                mask = np.zeros(padded, np.uint8)
-                mask[:full] = TOKEN
                 done = int(np.searchsorted(ends, full))
-                mask[ends[:done]] = DOCUMENT_END
-                if padded:
-                    writer.write_batch(_batch(np.pad(tokens[:full], (0, padded - full)), mask, ended[:done], size))
+                if full:
+                    writer.write_batch(_batch(tokens[:full], ends[:done], ended[:done], schema, size))
                 held, waiting = [tokens[full:].tobytes()], len(tokens) - full
                 ends, ended = [e - full for e in ends[done:]], ended[done:]
 
@@ -113,13 +117,14 @@ def read_documents_of_files(files: DataFrame, path: str) -> DataFrame:
             with store.open_input_file(row["file"]) as source:
                 for batch in pa.ipc.open_stream(source):
                     tokens = batch.column("tokens").flatten().to_numpy(zero_copy_only=True)
-                    mask = batch.column("mask").flatten().to_numpy(zero_copy_only=True)
-                    valid = int(np.count_nonzero(mask))
-                    docs, last = [], 0
-                    for doc_id, end in zip(batch.column("documents").flatten().to_pylist(), np.flatnonzero(mask == DOCUMENT_END).tolist()):
+                    valid, size = batch.column("mask").flatten().true_count, batch.schema.field("mask").type.list_size
+                    tokens, docs, last = tokens[:valid].astype("<u4"), [], 0
+                    sequence = np.repeat(np.arange(len(batch)), batch.column("ends").value_lengths().to_numpy(zero_copy_only=False))
+                    ends = sequence * size + batch.column("ends").flatten().to_numpy()
+                    for doc_id, end in zip(batch.column("documents").flatten().to_pylist(), ends.tolist()):
                         docs.append((doc_id, begun, at + end + 1 - begun, zlib.crc32(tokens[last:end + 1], crc)))
                         begun, last, crc = at + end + 1, end + 1, 0
-                    crc = zlib.crc32(tokens[last:valid], crc)
+                    crc = zlib.crc32(tokens[last:], crc)
                     at += valid
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["part"]] * len(docs), pa.int32())] + [pa.array([d[i] for d in docs], pa.int64()) for i in range(4)],
