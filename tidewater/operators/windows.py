@@ -42,12 +42,16 @@ def tumbling(df: DataFrame, time_col: str, size: str, keys: list[str], aggregate
     ``window_end`` (TIMESTAMP_NTZ wall-clock UTC when ``ntz``) followed by the
     keys and aggregates.
     """
+    kind = "timestamp_ntz" if ntz else "timestamp"
+    if df.isStreaming:  # a stream closes windows by its watermark, which needs Spark's own window column
+        grouped = df.groupBy(F.window(time_col, size).alias("_w"), *keys).agg(*aggregates)
+        return grouped.select(F.col("_w.start").cast(kind).alias("window_start"), F.col("_w.end").cast(kind).alias("window_end"),
+                              *[c for c in grouped.columns if c != "_w"])
     width, t = window_millis(size), F.col(time_col)
     millis = t if isinstance(df.schema[time_col].dataType, LongType) else F.floor(F.unix_micros(t) / 1000)
     # Whole numbers throughout: a division in doubles would misplace times beyond 2^53.
     step = F.try_subtract(millis, F.pmod(millis, F.lit(width)))
     grouped = (df.where(t.isNotNull()).groupBy(F.coalesce(step, F.lit(-(1 << 63))).alias("_start"), *keys).agg(*aggregates))
-    kind = "timestamp_ntz" if ntz else "timestamp"
     return grouped.select(epoch_millis_to_ts("_start").cast(kind).alias("window_start"),
                           epoch_millis_to_ts(F.try_add(F.col("_start"), F.lit(width))).cast(kind).alias("window_end"),
                           *[c for c in grouped.columns if c != "_start"])
