@@ -36,6 +36,6 @@ def test_best_paths_and_round_trip(spark):
     assert sorted(((r.doc_id, r.text) for r in rows), key=key) == sorted(((i, t or "") for i, t in TEXTS), key=key)
     assert all(library.decode(r.ids) == r.text for r in rows)
     words = ["▁tide", "▁größte", "▁東京", "▁🙂\n", "▁" + "abc" * 40]
-    found = piece_lattice.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces)
+    found = piece_lattice.encode_words(spark.createDataFrame([(w, [1]) for w in words], "word string, blocks array<long>"), pieces)
     assert {r.word: r.ids for r in found.collect()} == {w: plain(w, table) for w in words}
     assert piece_lattice.encode_documents(docs.where("doc_id = -1"), pieces).count() == 0

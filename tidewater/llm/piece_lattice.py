@@ -1,11 +1,16 @@
 """SentencePiece encoding and decoding as joins over a lattice of substrings.
 
-Spaces become visible marks and start a new word.  Every different word is
-encoded once: its substrings up to the longest piece are exploded and joined
-to the piece table, the matches are grouped by word into a lattice, and a fold
-over its positions (Viterbi) keeps the path with the highest sum of piece
-scores.  Characters without a piece of their own are spelled in bytes.  The
-documents then take the ids of their words by a join.
+Spaces become visible marks that open the next word, and texts are cut where
+no piece of the vocabulary reaches across: between letters and other
+characters.  Every different word is encoded once: its substrings up to the
+longest piece are exploded and joined to the piece table, the matches are
+grouped by word into a lattice, and a fold over it (Viterbi) keeps the path
+with the highest sum of piece scores.  Characters without a piece of their own
+are spelled in bytes.
+
+Documents never travel.  Each block of neighbouring rows in a file names its
+different words, the ids of these come back as the block's own dictionary in
+the shared folder, and the rows of the block are written out through it.
 
 The path maximises the vocabulary's scores, as unigram models do.  A
 vocabulary trained by pair merging gives valid ids that decode exactly, but
@@ -15,10 +20,15 @@ not always those its merge order would choose.
 from __future__ import annotations
 
 import os
+import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.common import read_documents, staged
+from tidewater.llm.token_files import store_of
+from tidewater.session import checkpoint_root
 
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
@@ -26,6 +36,11 @@ VOCABULARY = "piece_bpe_32k.model"
 MAX_PIECE_CHARS = 16
 #: Score of a byte; any path of real pieces is better.
 BYTE_SCORE = -1e7
+#: Rows of a file that share one dictionary.
+BLOCK_ROWS = 50_000
+#: Words end between letters and other characters, or, if some piece holds both, only at marks.
+FINE_WORDS = rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^{MARK}\p{{L}}\p{{M}}]+|{MARK}+"
+COARSE_WORDS = rf"{MARK}*[^{MARK}]+|{MARK}+"
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -38,44 +53,101 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(``word``, ``ids``) of distinct, non-empty words."""
-    spans = words.select("word", F.explode(F.expr("sequence(1, char_length(word))")).alias("_start")).select(
-        "word", "_start", F.explode(F.expr(f"sequence(1, least({MAX_PIECE_CHARS}, char_length(word) - _start + 1))")).alias("_size"))
-    spans = spans.withColumn("piece", F.substring("word", F.col("_start"), F.col("_size")))
-    # The piece table is as large as the vocabulary, whatever the corpus.
-    table = F.broadcast(pieces.where("byte is null").select("piece", F.array("id").alias("_ids"), "score"))
-    found = spans.join(table, "piece").select("word", "_start", "_size", "_ids", "score")
+    """Add ``ids`` to rows with a non-empty ``word`` (each once) and ``blocks``, an array carried along.
+
+    Rows are dealt out by word first, and all later steps keep to that.
+    """
     first_byte = pieces.where("byte = 0").select("id").first()
-    letters = spans.where("_size = 1").join(table.select("piece"), "piece", "left_anti")
-    spelled = F.expr(f"""transform(filter(split(hex(encode(piece, 'UTF-8')), '(?<=\\\\G..)'), h -> h <> ''),
-        h -> cast(conv(h, 16, 10) as int) + {first_byte.id if first_byte else 0})""")
-    bytes_ = letters.select("word", "_start", "_size", spelled.alias("_ids")).withColumn("score", F.size("_ids") * F.lit(BYTE_SCORE))
-    ends = (found.unionByName(bytes_).groupBy("word", (F.col("_start") + F.col("_size")).alias("_end"))
-            .agg(F.collect_list(F.struct(F.col("_start").alias("start"), F.col("_ids").alias("ids"), F.col("score").alias("score"))).alias("_edges")))
-    lattice = ends.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("_end", "_edges"))).alias("_lattice"))
-    state = "array<struct<score: double, ids: array<int>>>"
-    best = f"""aggregate(_lattice, cast(array(struct(0D, array())) as {state}),
-        (paths, at) -> cast(concat(paths, array(array_max(transform(at._edges, e -> struct(
-            paths[e.start - 1].score + e.score as score, concat(paths[e.start - 1].ids, e.ids) as ids))))) as {state}),
-        paths -> element_at(paths, -1).ids)"""
-    return lattice.select("word", F.expr(best).alias("ids"))
+    dealt = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = (words.repartition(dealt, "word").groupBy("word").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
+             .select("word", "blocks", F.explode(F.expr("sequence(0, char_length(word) - 1)")).alias("_start"))
+             .select("word", F.expr("if(_start = 0, blocks, null)").alias("blocks"), "_start",
+                     F.explode(F.expr(f"sequence(_start + 1, least(_start + {MAX_PIECE_CHARS}, char_length(word)))")).alias("_end"))
+             .withColumn("piece", F.expr("substring(word, _start + 1, _end - _start)")))
+    # The piece table is as large as the vocabulary, whatever the corpus.
+    table = F.broadcast(pieces.where("byte is null").select("piece", "id", "score"))
+    edges = spans.join(table, "piece", "left").where("id is not null or _end = _start + 1")
+    lattice = edges.groupBy("word").agg(
+        F.first(F.expr("if(_end = 1, blocks, null)"), ignorenulls=True).alias("blocks"),
+        F.sort_array(F.collect_list(F.expr("struct(_end as end, _start as start, id, score)"))).alias("_edges"))
+    # The state holds the best paths to the last places that a piece can start from.
+    state = "array<struct<end: int, score: double, ids: array<int>>>"
+    last, before = "element_at(paths, -1)", "element_at(paths, e.start - element_at(paths, -1).end - 1)"
+    letter = "encode(substring(word, e.end, 1), 'UTF-8')"
+    spelled = f"""transform(sequence(1, octet_length({letter})), i -> cast(conv(hex(substring({letter}, i, 1)), 16, 10) as int) + {first_byte.id if first_byte else 0})"""
+    score = f"{before}.score + coalesce(e.score, octet_length({letter}) * {BYTE_SCORE}D)"
+    path = f"struct(e.end as end, {score} as score, concat({before}.ids, if(e.id is null, {spelled}, array(e.id))) as ids)"
+    best = f"""aggregate(_edges, cast(array(struct(0, 0D, array())) as {state}), (paths, e) -> cast(case
+        when {last}.end < e.end then concat(slice(paths, greatest(size(paths) - {MAX_PIECE_CHARS - 1}, 1), {MAX_PIECE_CHARS}), array({path}))
+        when {last}.score <= {score} then concat(slice(paths, 1, size(paths) - 1), array(array_max(array({last}, {path}))))
+        else paths end as {state}), paths -> {last}.ids)"""
+    return lattice.select("word", "blocks", F.expr(best).alias("ids"))
+
+
+def _split(pattern: str):
+    import regex
+    find = regex.compile(pattern).findall
+    return lambda text: find(MARK + text.replace(" ", MARK)) if text else []
+
+
+def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """:func:`encode_documents` for a table read straight from Parquet files, without a copy of it."""
+    import regex
+    fine = regex.compile(FINE_WORDS)
+    pattern = FINE_WORDS if all(fine.fullmatch(r.piece) for r in pieces.where("byte is null").select("piece").collect()) else COARSE_WORDS
+    placed = docs.select("doc_id", "text", F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index div {BLOCK_ROWS})").alias("block"))
+
+    def words_of_blocks(batches):
+        split, block, words = _split(pattern), None, set()
+
+        def named():
+            found = list(words)
+            for at in range(0, len(found), 10_000):
+                part = found[at:at + 10_000]
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([[block]] * len(part), pa.list_(pa.int64()))], ["word", "blocks"])
+
+        for batch in batches:
+            for text, its_block in zip(batch.column(0), batch.column(1).to_pylist()):
+                if its_block != block:
+                    yield from named()
+                    block, words = its_block, set()
+                words.update(split(text.as_py()))
+        yield from named()
+
+    folder = f"{checkpoint_root(docs.sparkSession)}/words-{uuid.uuid4().hex}"
+    words = placed.select("text", "block").mapInArrow(words_of_blocks, "word string, blocks array<bigint>")
+    (encode_words(words, pieces).select("word", "ids", F.explode("blocks").alias("block"))
+     .repartition("block").write.partitionBy("block").parquet(folder))
+
+    def through_dictionary(batches):
+        from pyarrow import parquet
+        store, root = store_of(folder)
+        split, block, ids_of = _split(pattern), None, {}
+        for batch in batches:
+            texts = []
+            for text, its_block in zip(batch.column(1), batch.column(2).to_pylist()):
+                words = split(text.as_py())
+                if words and its_block != block:
+                    table = parquet.read_table(f"{root}/block={its_block}", filesystem=store, partitioning=None).combine_chunks()
+                    ids = table["ids"].combine_chunks()
+                    raw, ends = ids.flatten().to_numpy().tobytes(), [0, *np.cumsum(ids.value_lengths().to_numpy() * 4).tolist()]
+                    ids_of = {word: raw[a:b] for word, a, b in zip(table["word"].to_pylist(), ends, ends[1:])}
+                    block = its_block
+                texts.append(b"".join(map(ids_of.__getitem__, words)))
+            offsets = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))], ["doc_id", "ids"])
+
+    return placed.mapInArrow(through_dictionary, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """(``doc_id``, ``ids``) of every row; NULL and empty texts have no ids.
 
-    Repeated rows give repeated results.  Words occur in a document's row at
-    the places they had; a document's ids are gathered in one row.
+    Repeated rows give repeated results.  A mark character in a text counts as
+    a space.
     """
-    marked = F.concat(F.lit(MARK), F.replace(F.col("text"), F.lit(" "), F.lit(MARK)))
-    numbered = docs.select("doc_id", "text").withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("n")))
-    places = staged(numbered.where("text <> ''").select("_row", F.posexplode(F.regexp_extract_all(marked, F.lit(f"{MARK}*[^{MARK}]+|{MARK}+"), F.lit(0))).alias("_at", "word"))
-                    .groupBy("_row", "word").agg(F.collect_list("_at").alias("_places")))
-    coded = encode_words(places.select("word").distinct(), pieces)
-    spread = places.join(coded, "word").select("_row", F.expr("transform(_places, p -> struct(p, ids))").alias("_parts"))
-    whole = spread.groupBy("_row").agg(F.expr("flatten(transform(sort_array(flatten(collect_list(_parts))), part -> part.ids))").alias("ids"))
-    bare = docs.where("text is null or text = ''").select("doc_id", F.expr("cast(array() as array<int>)").alias("ids"))
-    return whole.select("_row.doc_id", "ids").unionByName(bare)
+    return encode_stored(staged(docs.select("doc_id", "text")), pieces)
 
 
 def decode(coded: DataFrame, pieces: DataFrame, ids: str = "ids", name: str = "text") -> DataFrame:
@@ -90,6 +162,6 @@ def decode(coded: DataFrame, pieces: DataFrame, ids: str = "ids", name: str = "t
 def piece_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Ids of every landed document, their number, and the length of the text decoded from them."""
     pieces = read_pieces(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = encode_documents(read_documents(spark, folder, "doc_id", "text"), pieces)
+    coded = encode_stored(read_documents(spark, folder, "doc_id", "text"), pieces)
     return decode(coded, pieces, name="_text").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.sha2(F.col("_text").cast("binary"), 256).alias("decoded_sha256"))

@@ -29,7 +29,8 @@ BATCH_SEQUENCES = 256
 END_ID = 2
 
 
-def _store(path: str):
+def store_of(path: str):
+    """The file system of a path and the path within it."""
     from pyarrow import fs
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
@@ -67,7 +68,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, size: int = S
     ids_type = pa.uint16() if max(end_id, Tokenizer.from_file(vocabulary).get_vocab_size()) < 1 << 16 else pa.uint32()
 
     def write(batches):
-        store, folder = _store(path)
+        store, folder = store_of(path)
         store.create_dir(folder)
         part = TaskContext.get().partitionId()
         name, own = f"{folder}/part-{part:06d}.arrows", f"{folder}/.{uuid.uuid4().hex}"
@@ -111,7 +112,7 @@ def read_documents_of_files(files: DataFrame, path: str) -> DataFrame:
     included; ``ids_crc32`` of the ids as little-endian unsigned 32-bit integers.
     """
     def read(batches):
-        store, _ = _store(path)
+        store, _ = store_of(path)
         for row in (r for batch in batches for r in batch.to_pylist()):
             at, begun, crc = 0, 0, 0
             with store.open_input_file(row["file"]) as source:
