@@ -24,6 +24,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.common import read_documents, staged
@@ -38,6 +39,8 @@ MAX_PIECE_CHARS = 16
 BYTE_SCORE = -1e7
 #: Rows of a file that share one dictionary.
 BLOCK_ROWS = 50_000
+#: Rows in one batch of results.
+OUTPUT_ROWS = 1000
 #: Words end between letters and other characters, or, if some piece holds both, only at marks.
 FINE_WORDS = rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^{MARK}\p{{L}}\p{{M}}]+|{MARK}+"
 COARSE_WORDS = rf"{MARK}*[^{MARK}]+|{MARK}+"
@@ -119,24 +122,32 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     (encode_words(words, pieces).select("word", "ids", F.explode("blocks").alias("block"))
      .repartition("block").write.partitionBy("block").parquet(folder))
 
+    def dictionary(path, store):
+        found = {}
+        files = dataset.dataset(path, filesystem=store, format="parquet")
+        for part in files.to_batches(columns=["word", "ids"], batch_size=10_000, use_threads=False):
+            ids = part.column("ids")
+            raw, ends = ids.flatten().to_numpy().tobytes(), [0, *np.cumsum(ids.value_lengths().to_numpy() * 4).tolist()]
+            found.update((word, raw[a:b]) for word, a, b in zip(part.column("word").to_pylist(), ends, ends[1:]))
+        return found
+
     def through_dictionary(batches):
-        from pyarrow import parquet
         store, root = store_of(folder)
         split, block, ids_of = _split(pattern), None, {}
         for batch in batches:
-            texts = []
-            for text, its_block in zip(batch.column(1), batch.column(2).to_pylist()):
+            texts, first = [], 0
+            for row, (text, its_block) in enumerate(zip(batch.column(1), batch.column(2).to_pylist()), 1):
                 words = split(text.as_py())
                 if words and its_block != block:
-                    table = parquet.read_table(f"{root}/block={its_block}", filesystem=store, partitioning=None).combine_chunks()
-                    ids = table["ids"].combine_chunks()
-                    raw, ends = ids.flatten().to_numpy().tobytes(), [0, *np.cumsum(ids.value_lengths().to_numpy() * 4).tolist()]
-                    ids_of = {word: raw[a:b] for word, a, b in zip(table["word"].to_pylist(), ends, ends[1:])}
+                    ids_of = None  # freed before the next one is read
+                    ids_of = dictionary(f"{root}/block={its_block}", store)
                     block = its_block
                 texts.append(b"".join(map(ids_of.__getitem__, words)))
-            offsets = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))], ["doc_id", "ids"])
+                if row == len(batch) or len(texts) == OUTPUT_ROWS:
+                    offsets = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], ["doc_id", "ids"])
+                    texts, first = [], row
 
     return placed.mapInArrow(through_dictionary, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
