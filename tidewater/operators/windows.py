@@ -65,8 +65,8 @@ def hopping_from_steps(df: DataFrame, event_ms: Column | str, step_ms: int, size
     ``additive`` aggregates (counts, sums) are computed once per (key, step)
     and summed over the ``size / step`` steps of each window.  ``distinct``
     maps an output name to a column whose distinct non-NULL values are
-    counted: the distinct (key, step, value) rows are expanded, not the raw
-    rows.  Only windows holding at least one row are returned.
+    counted.  The input is read once and aggregated per (key, step, value);
+    these rows are expanded, not the raw ones.  Only windows holding at least one row are returned.
     """
     if size_ms % step_ms:
         raise ValueError("window size must be a multiple of the step")
@@ -75,24 +75,17 @@ def hopping_from_steps(df: DataFrame, event_ms: Column | str, step_ms: int, size
     step = F.floor(e / step_ms).cast("bigint").alias("_step")
     starts = F.explode(F.sequence(F.col("_step") - (span - 1), F.col("_step"))).alias("_start_step")
 
-    per_step = (df.select(*keys, step, *[v.alias(n) for n, v in additive.items()])
-                .groupBy(*keys, "_step").agg(*[F.sum(n).alias(n) for n in additive], F.count(F.lit(1)).alias("_rows")))
-    windows = (per_step.select(*keys, starts, *additive.keys(), "_rows")
-               .groupBy(*keys, "_start_step").agg(*[F.sum(n).alias(n) for n in additive]))
-    for name, value in (distinct or {}).items():
-        seen = (df.select(*keys, step, value.alias("_v")).where(F.col("_v").isNotNull())
-                .distinct().select(*keys, starts, "_v")
-                .groupBy(*keys, "_start_step").agg(F.count_distinct("_v").alias(name)))
-        seen = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys + ["_start_step"]], name)
-        condition = [windows[k].eqNullSafe(seen[f"_s_{k}"]) for k in keys + ["_start_step"]]
-        windows = windows.join(seen, condition, "left").drop(*[f"_s_{k}" for k in keys + ["_start_step"]])
-        windows = windows.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+    distinct = distinct or {}
+    per_step = (df.select(*keys, step, *[v.alias(n) for n, v in additive.items()], *[v.alias(f"_v_{n}") for n, v in distinct.items()])
+                .groupBy(*keys, "_step", *[f"_v_{n}" for n in distinct]).agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(n).alias(n) for n in additive]))
+    windows = (per_step.select("*", starts).groupBy(*keys, "_start_step")
+               .agg(F.sum("_rows").alias("_rows"), *[F.sum(n).alias(n) for n in additive], *[F.count_distinct(f"_v_{n}").alias(n) for n in distinct]))
     kind = "timestamp_ntz" if ntz else "timestamp"
     # Bounds a TIMESTAMP cannot hold (absurd event times) become NULL instead of failing the job.
     start = epoch_millis_to_ts(F.try_multiply(F.col("_start_step"), F.lit(step_ms)))
     end = epoch_millis_to_ts(F.try_multiply(F.col("_start_step") + span, F.lit(step_ms)))
     return windows.select(start.cast(kind).alias("window_start"), end.cast(kind).alias("window_end"),
-                          *keys, *additive.keys(), *(distinct or {}).keys())
+                          *keys, *additive.keys(), *distinct.keys())
 
 
 def cumulative_steps(df: DataFrame, period: Column, first_step: Column, steps: int, counted: Column,
@@ -106,25 +99,25 @@ def cumulative_steps(df: DataFrame, period: Column, first_step: Column, steps: i
     ``counted``) and ``distinct`` (running number of distinct non-NULL
     ``distinct_value``: each value counts from its earliest first step).
 
-    Only per-step and per-(period, value) aggregates are accumulated, so a row
-    is never copied into the up to ``steps`` windows that hold it.
+    The input is read once; only aggregates per (period, step, value) are
+    accumulated, so a row is never copied into the up to ``steps`` windows that hold it.
     """
     base = (df.select(period.alias("period"), first_step.cast("int").alias("k"), counted.alias("_counted"),
                       (distinct_value if distinct_value is not None else F.lit(None)).alias("_v"))
             .where(F.col("k").isNotNull() & (F.col("k") <= steps)))
-    per_step = base.groupBy("period", "k").agg(F.sum("_counted").alias("_counted"))
-    first_seen = (base.where(F.col("_v").isNotNull()).groupBy("period", "_v").agg(F.min("k").alias("k"))
-                  .groupBy("period", "k").agg(F.count(F.lit(1)).alias("_new")))
-    # Every step from the period's first counted row to its last step: at most `steps` rows per period.
-    grid = (per_step.groupBy("period").agg(F.min("k").alias("_first"))
-            .select("period", F.explode(F.sequence(F.col("_first"), F.lit(steps))).alias("k")))
-    filled = grid.join(per_step, ["period", "k"], "left").join(first_seen, ["period", "k"], "left")
-    running = Window.partitionBy("period").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        "period", "k",
+    per_value = base.groupBy("period", "k", "_v").agg(F.sum("_counted").alias("_counted"))
+    # A value has at most `steps` rows per period; the first of them makes it new.
+    nth = F.row_number().over(Window.partitionBy("period", "_v").orderBy("k"))
+    per_step = (per_value.withColumn("_new", F.when(F.col("_v").isNotNull() & (nth == 1), 1).otherwise(0))
+                .groupBy("period", "k").agg(F.sum("_counted").alias("_counted"), F.sum("_new").alias("_new")))
+    order = Window.partitionBy("period").orderBy("k")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_step.select(
+        "period", F.col("k").alias("_from"), F.coalesce(F.lead("k").over(order) - 1, F.lit(steps)).alias("_to"),
         F.coalesce(F.sum("_counted").over(running), F.lit(0)).cast("bigint").alias("counted"),
-        F.coalesce(F.sum("_new").over(running), F.lit(0)).cast("bigint").alias("distinct"),
-    )
+        F.sum("_new").over(running).cast("bigint").alias("distinct"))
+    # Idle steps repeat the totals of the step before them.
+    return totals.select("period", F.explode(F.sequence("_from", "_to")).alias("k"), "counted", "distinct")
 
 
 def step_of(event_ms: Column | str, period_ms: int, step_ms: int) -> tuple[Column, Column]:
