@@ -133,7 +133,8 @@ def read_documents_of_files(files: DataFrame, path: str) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("part", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("_before"))
-    found = files.repartition("part").mapInArrow(read, "part int, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint")
+    # A stated number of tasks: rows this small would otherwise be gathered in one, whatever the size of their files.
+    found = files.repartition(max(files.count(), 1), "part").mapInArrow(read, "part int, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint")
     return found.join(F.broadcast(starts), "part").select("doc_id", (F.col("_before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
 
