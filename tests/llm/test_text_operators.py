@@ -116,6 +116,12 @@ def test_components_of_a_chain(spark):
     assert {r.node: r.root for r in connected_components(links).collect()} == {i: 0 for i in range(41)} | {90: 90, 100: 90}
 
 
+def test_passages_of_a_single_short_document(spark):
+    text = " ".join(PASSAGE.split()[:25])
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.kept for r in rows] == [text]
+
+
 def test_repeated_windows_match_a_plain_search(docs, empty):
     rows = repeated_passages.remove_repeated_passages(docs).collect()
     assert len(rows) == len(TEXTS)

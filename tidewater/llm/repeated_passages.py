@@ -98,7 +98,7 @@ def _packed(ids: list[int], ties: list[int], texts: list[bytes], common: np.ndar
     length = np.minimum(MAX_RUN, np.repeat(length, parts) - step * MAX_RUN)
     # A string in which a word run comes back may hold equal windows itself.
     again = np.zeros(len(hashes) + 1, np.int32)
-    for gap in range(1, MAX_RUN):
+    for gap in range(1, min(MAX_RUN, len(hashes))):
         again[1:len(hashes) - gap + 1] |= hashes[gap:] == hashes[:-gap]
     again = np.cumsum(again)
     start = at[begin]
