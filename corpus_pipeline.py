@@ -41,7 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages found earlier in the corpus; texts left without words go."""
+    """Remove passages found earlier in the corpus; texts left without words go.
+
+    Of documents without an id that have the same text, one stays.
+    """
+    docs = docs.where("doc_id is not null").unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
     cut = where_computed(remove_repeated_passages(docs), "n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint"))).select(*COLUMNS)

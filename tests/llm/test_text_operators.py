@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidewater.llm import chat_format, packing, quality_model, quality_rules, repeated_passages, shard_tree, simhash, syncmers, token_files
 from tidewater.llm.components import connected_components
 from tidewater.llm.tokens import vocabulary_path, word_encoder
@@ -139,6 +140,26 @@ def test_repeated_windows_match_a_plain_search(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (None, LONG), (None, LONG), (2, "start " + PASSAGE)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        cut = repeated_passages.remove_repeated_passages(table.repartition(parts)).collect()
+        assert Counter((r.doc_id, r.kept) for r in cut) == Counter([*rows[:4], (2, "start")])
+    docs = table.selectExpr("doc_id", "text", "'en' lang", "'s' source", "length(text) n_chars")
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs.where("doc_id is null"), "").collect()
+    assert [r.text for r in kept] == [LONG]
+
+
+def test_documents_without_ids_keep_their_own_words(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(25)) for i in range(2000)]
+    table = spark.createDataFrame([(None, text + " " + PASSAGE if i % 2 else text) for i, text in enumerate(own)], "doc_id long, text string")
+    rows = repeated_passages.remove_repeated_passages(table).collect()
+    shortened = [r for r in rows if r.text != r.kept]
+    assert len(shortened) == 999 and {r.kept for r in rows if r.text == r.kept} >= set(own[::2])
+    assert {r.kept for r in shortened} < set(own[1::2])
+
+
 def test_packing_is_exact_and_tight(docs, empty):
     path = vocabulary_path()
     rows = packing.pack_documents(docs, path).collect()

@@ -37,7 +37,7 @@ CHUNK_BYTES = 8 << 20
 MAX_RUN = 32
 NO_ID = (1 << 63) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_FIELDS = (("key", np.uint32), ("id", np.int64), ("tie", np.int32), ("start", np.int32), ("windows", np.int32),
+_FIELDS = (("key", np.uint32), ("id", np.int64), ("tie", np.int64), ("start", np.int32), ("windows", np.int32),
            ("bytes", np.int32), ("folded", np.uint8))
 
 
@@ -110,7 +110,7 @@ def _packed(ids: list[int], ties: list[int], texts: list[bytes], common: np.ndar
     earliest = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
     repeated = earliest != np.arange(len(strings))
     entries = {"key": (key[begin] * _ODD >> np.uint64(32)).astype(np.uint32), "id": np.array(ids, np.int64)[owner[begin]],
-               "tie": np.array(ties, np.int32)[owner[begin]], "start": start - first[owner[begin]], "windows": length,
+               "tie": np.array(ties, np.int64)[owner[begin]], "start": start - first[owner[begin]], "windows": length,
                "bytes": np.where(repeated, -1, to_byte - from_byte), "folded": folded}
     bucket = (key[begin] * _ODD >> np.uint64(16)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -172,7 +172,9 @@ def _repeats(entries: dict[str, np.ndarray], texts: list[bytes]) -> tuple[np.nda
         # Equal hashes are confirmed on the words themselves.
         true = np.fromiter((flat[a:a + WINDOW] == flat[b:b + WINDOW] for a, b in
                             zip(at[order[later]].tolist(), at[head[later]].tolist())), bool, len(later))
-        gone = order[later[true]]
+        # A repeated row brings the same window of the same document again; that is no earlier copy.
+        gone, kept = order[later[true]], head[later[true]]
+        gone = gone[(id_[gone] != id_[kept]) | (tie[gone] != tie[kept]) | (start[gone] != start[kept])]
         found.append((id_[gone], tie[gone], start[gone]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -200,7 +202,8 @@ def _common_runs(docs: DataFrame) -> np.ndarray:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of removed windows: ``_id``, ``_tie``, ``start`` (word number from 0) and ``windows``.
 
-    ``docs`` has ``_id``, ``_tie`` and ``text``; (``_id``, ``_tie``) orders and names documents.
+    ``docs`` has ``_id``, ``_tie`` and ``text``; (``_id``, ``_tie``) orders and names documents,
+    and rows equal in both are one document.
     """
     common, buckets = _common_runs(docs), 2 * max(1, docs.rdd.getNumPartitions())
 
@@ -215,8 +218,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                         [pa.array([b for b, _ in packed], pa.int32()), pa.array([d for _, d in packed], pa.binary())], ["bucket", "block"])
                     ids, ties, texts, held = [], [], [], 0
                 if i is not None:
-                    ids.append(batch.column("_id")[i].as_py())
-                    ties.append(batch.column("_tie")[i].as_py())
+                    name = batch.column("_id")[i].as_py(), batch.column("_tie")[i].as_py()
+                    if ids and name == (ids[-1], ties[-1]):
+                        continue
+                    ids.append(name[0])
+                    ties.append(name[1])
                     texts.append((batch.column("text")[i].as_py() or "").encode())
                     held += len(texts[-1])
 
@@ -225,11 +231,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         order = np.lexsort((start, tie, id_))
         id_, tie, start = id_[order], tie[order], start[order]
         fresh = np.flatnonzero(np.concatenate([[True], (id_[1:] != id_[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1] + 1)])[:len(id_)])
-        return pa.table({"_id": id_[fresh], "_tie": tie[fresh].astype(np.int32), "start": start[fresh].astype(np.int64),
+        return pa.table({"_id": id_[fresh], "_tie": tie[fresh], "start": start[fresh].astype(np.int64),
                          "windows": np.diff(np.append(fresh, len(id_)))})
 
     return (docs.mapInArrow(pack, "bucket int, block binary").groupBy("bucket")
-            .applyInArrow(compare, "_id bigint, _tie int, start bigint, windows bigint"))
+            .applyInArrow(compare, "_id bigint, _tie bigint, start bigint, windows bigint"))
 
 
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType()),
@@ -263,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` come last in the order.
     """
     keyed = (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
-             .withColumn("_tie", F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")))
+             .withColumn("_tie", F.xxhash64("doc_id", "text")))
     gone = (repeated_windows(keyed.select("_id", "_tie", "text")).groupBy("_id", "_tie")
             .agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows")))
     cut = keyed.join(gone, ["_id", "_tie"], "left").withColumn("_cut", _cut("text", "_starts", "_windows"))
