@@ -151,6 +151,14 @@ def test_repeated_rows_are_one_document(spark):
     assert [r.text for r in kept] == [LONG]
 
 
+def test_copies_of_a_passage_travel_once():
+    def sent(copies):
+        rows = list(repeated_passages._packed(list(range(copies)), [0] * copies, [LONG.encode()] * copies, np.zeros(0, np.uint64), 4))
+        return len(repeated_passages._unpacked([r[1] for r in rows if r[1]])[1])
+
+    assert sent(50) == sent(1) > 0
+
+
 def test_documents_without_ids_keep_their_own_words(spark):
     own = [" ".join(f"own{i}x{k}" for k in range(25)) for i in range(2000)]
     table = spark.createDataFrame([(None, text + " " + PASSAGE if i % 2 else text) for i, text in enumerate(own)], "doc_id long, text string")

@@ -10,8 +10,10 @@ the others are removed from their documents.
 Word runs found in many documents, such as licence lines, would send the text
 around them to one bucket.  They are therefore ranked behind all others as
 minimisers (a bounded list, found on a sample; it steers only where windows
-are compared, never the result).  Equal packed strings of one batch are
-settled before they travel.
+are compared, never the result).  Of equal packed strings of one batch only
+the first travels to its bucket; the others are known repeats and are spread
+over all buckets, as runs of windows.  A bucket again compares one of each
+different string, so a passage that millions of documents hold stays cheap.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ CHUNK_BYTES = 8 << 20
 MAX_RUN = 32
 NO_ID = (1 << 63) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_RUN = np.dtype([("id", np.int64), ("tie", np.int64), ("start", np.int32), ("windows", np.int32)])
 _FIELDS = (("key", np.uint32), ("id", np.int64), ("tie", np.int64), ("start", np.int32), ("windows", np.int32),
            ("bytes", np.int32), ("folded", np.uint8))
 
@@ -71,8 +74,11 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
-def _packed(ids: list[int], ties: list[int], texts: list[bytes], common: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """One compressed block per bucket with the packed strings of some documents (in ``id`` order)."""
+def _packed(ids: list[int], ties: list[int], texts: list[bytes], common: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """One compressed block per bucket with the different packed strings of some documents (in ``id`` order).
+
+    A last row has the runs of windows that repeat one of these strings, for any bucket to pass on.
+    """
     documents = [t.split() for t in texts]
     sizes = np.array([len(d) for d in documents])
     words = [w for d in documents for w in d]
@@ -108,44 +114,63 @@ def _packed(ids: list[int], ties: list[int], texts: list[bytes], common: np.ndar
     from_byte, to_byte = offset[start], offset[start + length + WINDOW - 1] - 1
     strings = [joined[a:b] for a, b in zip(from_byte.tolist(), to_byte.tolist())]
     earliest = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
-    repeated = earliest != np.arange(len(strings))
-    entries = {"key": (key[begin] * _ODD >> np.uint64(32)).astype(np.uint32), "id": np.array(ids, np.int64)[owner[begin]],
-               "tie": np.array(ties, np.int64)[owner[begin]], "start": start - first[owner[begin]], "windows": length,
-               "bytes": np.where(repeated, -1, to_byte - from_byte), "folded": folded}
+    own = earliest == np.arange(len(strings))
+    id_, tie, begins = np.array(ids, np.int64)[owner[begin]], np.array(ties, np.int64)[owner[begin]], start - first[owner[begin]]
+    entries = {"key": (key[begin] * _ODD >> np.uint64(32)).astype(np.uint32), "id": id_, "tie": tie, "start": begins,
+               "windows": length, "bytes": to_byte - from_byte, "folded": folded}
     bucket = (key[begin] * _ODD >> np.uint64(16)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = np.flatnonzero(own)
+    order = order[np.argsort(bucket[order], kind="stable")]
     bounds = np.flatnonzero(np.diff(bucket[order])) + 1
     for chosen in np.split(order, bounds):
         columns = b"".join(entries[name][chosen].astype(kind).tobytes() for name, kind in _FIELDS)
-        text = b"".join([strings[i] for i in chosen[~repeated[chosen]].tolist()])
-        yield int(bucket[chosen[0]]), len(chosen).to_bytes(4, "little") + zstandard.compress(columns + text, 3)
+        text = b"".join([strings[i] for i in chosen.tolist()])
+        yield int(bucket[chosen[0]]), len(chosen).to_bytes(4, "little") + zstandard.compress(columns + text, 3), None
+    if not own.all():
+        runs = _joined_runs(id_[~own], tie[~own], begins[~own], length[~own])
+        yield (ids[0] ^ ties[0]) % buckets, None, zstandard.compress(runs.tobytes(), 3)
+
+
+def _joined_runs(ids: np.ndarray, ties: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Runs of windows, with those that directly follow each other in a document made one."""
+    order = np.lexsort((starts, ties, ids))
+    ids, ties, starts, windows = ids[order], ties[order], starts[order], windows[order]
+    fresh = np.ones(len(ids), bool)
+    fresh[1:] = (ids[1:] != ids[:-1]) | (ties[1:] != ties[:-1]) | (starts[1:] != starts[:-1] + windows[:-1])
+    runs = np.empty(fresh.sum(), _RUN)
+    runs["id"], runs["tie"], runs["start"] = ids[fresh], ties[fresh], starts[fresh]
+    if len(runs):
+        runs["windows"] = np.add.reduceat(windows, np.flatnonzero(fresh))
+    return runs
 
 
 def _unpacked(blocks: list[bytes]) -> tuple[dict[str, np.ndarray], list[bytes]]:
-    columns, texts = {name: [] for name, _ in _FIELDS}, []
+    columns, texts = {name: [np.zeros(0, kind)] for name, kind in _FIELDS}, []
     for block in blocks:
         count, data, at = int.from_bytes(block[:4], "little"), zstandard.decompress(block[4:]), 0
         for name, kind in _FIELDS:
             columns[name].append(np.frombuffer(data, kind, count, at))
             at += count * np.dtype(kind).itemsize
         for size in columns["bytes"][-1].tolist():
-            texts.append(data[at:at + size] if size >= 0 else None)
-            at += max(0, size)
+            texts.append(data[at:at + size])
+            at += size
     return {name: np.concatenate(parts) for name, parts in columns.items()}, texts
 
 
-def _repeats(entries: dict[str, np.ndarray], texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """(id, tie, start) of every window of a bucket that also occurs earlier."""
-    settled = np.flatnonzero(entries["bytes"] < 0)
-    counts = entries["windows"][settled]
-    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = [(np.repeat(entries["id"][settled], counts), np.repeat(entries["tie"][settled], counts),
-              np.repeat(entries["start"][settled], counts) + inside)]
-    open_ = entries["bytes"] >= 0
-    _, which, uses = np.unique(entries["key"][open_], return_inverse=True, return_counts=True)
-    chosen = np.flatnonzero(open_)[(uses[which] > 1) | (entries["folded"][open_] > 0)]
-    # Buckets are compared in slices of whole keys, so memory does not follow the bucket's size.
-    chosen = chosen[np.argsort(entries["key"][chosen], kind="stable")]
+def _repeats(entries: dict[str, np.ndarray], texts: list[bytes]) -> np.ndarray:
+    """Runs of a bucket's windows that also occur earlier."""
+    _, which, uses = np.unique(entries["key"], return_inverse=True, return_counts=True)
+    chosen = np.flatnonzero((uses[which] > 1) | (entries["folded"] > 0))
+    chosen = chosen[np.lexsort([entries[name][chosen] for name in ("start", "tie", "id", "key")])]
+    # Equal strings have equal keys, so the first one met is the earliest.
+    seen: dict[bytes, int] = {}
+    earliest = np.fromiter((seen.setdefault(texts[i], i) for i in chosen.tolist()), np.int64, len(chosen))
+    # A repeated row brings the same string of the same document again; that is no earlier copy.
+    moved = np.any([entries[name][chosen] != entries[name][earliest] for name in ("id", "tie", "start")], axis=0)
+    again = chosen[moved]
+    found = [tuple(entries[name][again] for name in ("id", "tie", "start", "windows"))]
+    chosen = chosen[chosen == earliest]
+    # The different strings are compared in slices of whole keys, so memory does not follow the bucket's size.
     keys = entries["key"][chosen]
     cuts, last = [], 0
     for edge in (np.flatnonzero(np.diff(keys)) + 1).tolist():
@@ -172,11 +197,9 @@ def _repeats(entries: dict[str, np.ndarray], texts: list[bytes]) -> tuple[np.nda
         # Equal hashes are confirmed on the words themselves.
         true = np.fromiter((flat[a:a + WINDOW] == flat[b:b + WINDOW] for a, b in
                             zip(at[order[later]].tolist(), at[head[later]].tolist())), bool, len(later))
-        # A repeated row brings the same window of the same document again; that is no earlier copy.
-        gone, kept = order[later[true]], head[later[true]]
-        gone = gone[(id_[gone] != id_[kept]) | (tie[gone] != tie[kept]) | (start[gone] != start[kept])]
-        found.append((id_[gone], tie[gone], start[gone]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        gone = order[later[true]]
+        found.append((id_[gone], tie[gone], start[gone], np.ones(len(gone), np.int32)))
+    return _joined_runs(*(np.concatenate(column) for column in zip(*found)))
 
 
 def _common_runs(docs: DataFrame) -> np.ndarray:
@@ -200,7 +223,7 @@ def _common_runs(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of removed windows: ``_id``, ``_tie``, ``start`` (word number from 0) and ``windows``.
+    """Runs of removed windows, which may come twice: ``_id``, ``_tie``, ``start`` (word number from 0) and ``windows``.
 
     ``docs`` has ``_id``, ``_tie`` and ``text``; (``_id``, ``_tie``) orders and names documents,
     and rows equal in both are one document.
@@ -215,7 +238,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 if i is None or held >= CHUNK_BYTES:
                     packed = list(_packed(ids, ties, texts, common, buckets))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([b for b, _ in packed], pa.int32()), pa.array([d for _, d in packed], pa.binary())], ["bucket", "block"])
+                        [pa.array([p[0] for p in packed], pa.int32()), pa.array([p[1] for p in packed], pa.binary()),
+                         pa.array([p[2] for p in packed], pa.binary())], ["bucket", "block", "repeats"])
                     ids, ties, texts, held = [], [], [], 0
                 if i is not None:
                     name = batch.column("_id")[i].as_py(), batch.column("_tie")[i].as_py()
@@ -227,14 +251,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     held += len(texts[-1])
 
     def compare(table: pa.Table) -> pa.Table:
-        id_, tie, start = _repeats(*_unpacked(table.column("block").to_pylist()))
-        order = np.lexsort((start, tie, id_))
-        id_, tie, start = id_[order], tie[order], start[order]
-        fresh = np.flatnonzero(np.concatenate([[True], (id_[1:] != id_[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1] + 1)])[:len(id_)])
-        return pa.table({"_id": id_[fresh], "_tie": tie[fresh], "start": start[fresh].astype(np.int64),
-                         "windows": np.diff(np.append(fresh, len(id_)))})
-
-    return (docs.mapInArrow(pack, "bucket int, block binary").groupBy("bucket")
+        known = [np.frombuffer(zstandard.decompress(runs), _RUN) for runs in table.column("repeats").drop_null().to_pylist()]
+        runs = np.concatenate([*known, _repeats(*_unpacked(table.column("block").drop_null().to_pylist()))])
+        return pa.table({"_id": runs["id"], "_tie": runs["tie"], "start": runs["start"].astype(np.int64), "windows": runs["windows"].astype(np.int64)})
+
+    return (docs.mapInArrow(pack, "bucket int, block binary, repeats binary").groupBy("bucket")
             .applyInArrow(compare, "_id bigint, _tie bigint, start bigint, windows bigint"))
 
 
