@@ -60,6 +60,13 @@ def test_rules_judge_junk_and_clean_text(spark, docs, empty):
     assert quality_rules.apply_quality_rules(empty, trusted).count() == 0
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(48_000).selectExpr("id doc_id", "if(id % 2 = 0, 'good', 'poor') text")
+    ratios = quality_rules.likelihood_ratios(docs, docs.where("text = 'good'"))
+    assert min(ratios) == pytest.approx(np.log(5 / 12_005)) and max(ratios) == pytest.approx(np.log(24_005 / 12_005))
+    assert [quality_rules.bucket_count(n) for n in (0, 10_000, 12_000_000)] == [1 << 15, 1 << 15, 1 << 20]
+
+
 def test_classifier_learns_from_document_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     scored = quality_model.quality_model_report(spark, folder).where("held_out")

@@ -7,8 +7,9 @@ short texts compare.  Documents made of n-grams the target hardly holds
 (symbol runs, table debris, shouted words) score far below zero.  Every
 document is kept or dropped by the same fixed threshold; nothing is sampled.
 
-All work is done by Spark's own expressions.  The only table shared with all
-tasks has one number per hash bucket (``N_BUCKETS``), whatever the corpus size.
+All work is done by Spark's own expressions.  A table with one number per hash
+bucket is shared with all tasks; it grows with the square root of the corpus
+(``bucket_count``), about as the number of different n-grams does.
 """
 
 from __future__ import annotations
@@ -20,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater.llm.common import SPACES, read_documents
 from tidewater.session import ensure_session_defaults
 
-N_BUCKETS = 1 << 15
+MIN_BUCKETS = 1 << 15
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Documents whose mean log ratio lies below this are dropped.
 MIN_SCORE = -0.5
-#: At most so many trusted documents are used to count the target multinomial.
-MAX_TRUSTED = 20_000
 #: Occurrences added to both sides of a ratio, so that rare n-grams say little.
 PRIOR = 5
 SYMBOLS = r"[#*$%&|<>]"
@@ -79,34 +78,42 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
             .drop("_n", "_bits", "_sorted", "_starts", "_hashes"))
 
 
-def with_ngrams(df: DataFrame) -> DataFrame:
+def bucket_count(documents: int) -> int:
+    """The power of two from 256 times the square root of the number of documents up, at least ``MIN_BUCKETS``."""
+    return max(MIN_BUCKETS, 1 << math.ceil(math.log2(256 * math.sqrt(max(documents, 1)))))
+
+
+def with_ngrams(df: DataFrame, buckets: int) -> DataFrame:
     """Add ``_ngrams``: the hash buckets of the text's tokens and of its pairs of neighbouring tokens."""
     return (df
             .withColumn("_tokens", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), F.lit(0)))
             .withColumn("_tokens", F.expr("transform(_tokens, token -> xxhash64(token))"))
             .withColumn("_pairs", F.expr("greatest(size(_tokens) - 1, 0)"))
             .withColumn("_ngrams", F.expr(f"""concat(
-                transform(_tokens, t -> cast(t & {N_BUCKETS - 1} as int)),
+                transform(_tokens, t -> cast(t & {buckets - 1} as int)),
                 zip_with(slice(_tokens, 1, _pairs), slice(_tokens, 2, _pairs),
-                         (a, b) -> cast(xxhash64(a, b) & {N_BUCKETS - 1} as int)))"""))
+                         (a, b) -> cast(xxhash64(a, b) & {buckets - 1} as int)))"""))
             .drop("_tokens", "_pairs"))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """log(target count / count expected from the corpus share) of each hash bucket.
 
-    ``trusted`` names target documents by ``doc_id``; ``MAX_TRUSTED`` of them
-    are used.  The corpus multinomial counts every document.  Without trusted
-    documents all ratios are 0.
+    ``trusted`` names target documents by ``doc_id``; all of them are counted.
+    The corpus multinomial counts every document.  Without trusted documents
+    all ratios are 0.
     """
-    target = (trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(MAX_TRUSTED).withColumn("_trusted", F.lit(1)))
-    counts = (with_ngrams(docs.join(F.broadcast(target), "doc_id", "left"))
+    buckets = bucket_count(docs.count())
+    target = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
+    # Rows without an id match nothing; in the join they would all go to one task.
+    marked = (docs.where("doc_id is not null").join(target, "doc_id", "left")
+              .unionByName(docs.where("doc_id is null").withColumn("_trusted", F.lit(None).cast("int"))))
+    counts = (with_ngrams(marked, buckets)
               .select("_trusted", F.explode_outer("_ngrams").alias("bucket"))
               .where("bucket is not null")
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("target")).collect())
     corpus_total, target_total = sum(r.corpus for r in counts), sum(r.target for r in counts)
-    ratios = [0.0] * N_BUCKETS
+    ratios = [0.0] * buckets
     if target_total:
         for r in counts:
             expected = r.corpus * target_total / corpus_total
@@ -124,7 +131,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratios = likelihood_ratios(docs.select("doc_id", "text"), trusted)
     table = F.split(F.lit(" ".join(f"{r:.5f}" for r in ratios)), " ").cast("array<double>")
     total = F.aggregate("_ngrams", F.lit(0.0), lambda s, bucket: s + F.get(table, bucket))
-    return (with_ngrams(text_statistics(docs))
+    return (with_ngrams(text_statistics(docs), len(ratios))
             .withColumn("score", F.when(F.size("_ngrams") > 0, total / F.size("_ngrams")).otherwise(F.lit(0.0)))
             .drop("_ngrams")
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
