@@ -248,3 +248,10 @@ def test_fingerprints_know_shared_text(spark, docs):
     assert places and all(p.left == p.right for p in places)
     prints = syncmers.with_anchors(docs, "text", "x").select("text", syncmers.fingerprint("x").alias("f")).distinct()
     assert prints.count() == prints.select("text").distinct().count()
+
+
+def test_fingerprints_of_short_and_longer_copies_compare(spark):
+    text = " ".join(f"tide{i}" for i in range(43))
+    pairs = spark.createDataFrame([(text, text[:250]), ("潮" + "の満ち引きを毎日記録する", "の満ち引きを毎日記録する")], "a string, b string")
+    both = syncmers.with_anchors(syncmers.with_anchors(pairs, "a", "x"), "b", "y")
+    assert len(text) > 256 and all(r.near > 0.5 for r in both.select(syncmers.likeness("x", "y").alias("near")).collect())

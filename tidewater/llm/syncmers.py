@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as units: its words, or for short texts its overlapping
-four-letter pieces.  Of every run of ``RUN`` units the hashes are compared; the
+A text of any length is read as units: its words, and single letters in scripts
+that put no spaces between words.  Of every run of ``RUN`` units the hashes are compared; the
 run is an anchor if its smallest hash lies at one of its two ends.  Whether a
 run is an anchor depends on the run alone, so an edit elsewhere neither adds
 nor removes it.  The fingerprint keeps the ``ANCHORS`` anchors with the
@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.llm.common import SPACES
-
 RUN = 4
 ANCHORS = 64
-SHORT_CHARS = 256
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+UNIT = rf"[{_UNSPACED}]|[^ \x09-\x0D{_UNSPACED}]+"
 #: An anchor is one 64-bit number: hash above, place (unit number) in the low bits.
 PLACE_BITS = 24
 
@@ -30,11 +29,8 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     NULL and empty texts have none.  A text of fewer than ``RUN`` units, or
     without any anchor, has one: the hash of all its units.
     """
-    body = f"coalesce({text}, '')"
     return (docs
-            .withColumn("_units", F.expr(f"""if(char_length({body}) < {SHORT_CHARS},
-                if({body} = '', array(), transform(sequence(1, greatest(char_length({body}) - 3, 1)), i -> substr({text}, i, 4))),
-                array_remove(split({text}, '{SPACES}'), ''))""".replace("\\", "\\\\")))
+            .withColumn("_units", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(UNIT), F.lit(0)))
             .withColumn("_units", F.expr("transform(_units, unit -> xxhash64(unit))"))
             .withColumn("_runs", F.expr(f"greatest(size(_units) - {RUN - 1}, 0)"))
             .withColumn("_found", F.expr(f"""filter(transform(slice(_units, 1, _runs), (first, i) ->
