@@ -255,3 +255,16 @@ def test_fingerprints_of_short_and_longer_copies_compare(spark):
     pairs = spark.createDataFrame([(text, text[:250]), ("潮" + "の満ち引きを毎日記録する", "の満ち引きを毎日記録する")], "a string, b string")
     both = syncmers.with_anchors(syncmers.with_anchors(pairs, "a", "x"), "b", "y")
     assert len(text) > 256 and all(r.near > 0.5 for r in both.select(syncmers.likeness("x", "y").alias("near")).collect())
+
+
+def test_long_texts_share_a_short_passage(spark):
+    passage = [f"shared{i}" for i in range(100)]
+    a, b = ([f"{name}{i}" for i in range(20_000)] for name in "ab")
+    # The last text holds runs of four words of the passage, but far apart and in another order.
+    spread = [w for i in reversed(range(0, 100, 4)) for w in [*passage[i:i + 4], *(f"c{i}x{k}" for k in range(50))]]
+    rows = [(1, " ".join(a[:9000] + passage + a[9000:]), " ".join(b[:500] + passage + b[500:])), (2, " ".join(passage), " ".join(spread))]
+    pairs = spark.createDataFrame(rows, "id int, a string, b string")
+    both = syncmers.with_anchors(syncmers.with_anchors(pairs, "a", "x"), "b", "y")
+    found = {r.id: r for r in both.select("id", syncmers.likeness("x", "y").alias("near"), syncmers.matching_places("x", "y").alias("m")).collect()}
+    assert found[1].near > 0 and len(found[1].m) > 20 and {p.left - p.right for p in found[1].m} == {8500}
+    assert found[2].near == 0 and len(found[2].m) > 5
