@@ -16,7 +16,7 @@ from tidewater.llm.common import read_documents, staged, where_computed
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import GOOD_SCORE, score_quality, train_on_folder
 from tidewater.llm.quality_rules import apply_quality_rules, trusted_documents
-from tidewater.llm.repeated_passages import remove_repeated_passages
+from tidewater.llm.repeated_passages import remove_repeated_passages, without_spans
 from tidewater.llm.simhash import near_duplicate_groups
 from tidewater.llm.tokens import vocabulary_path
 
@@ -47,8 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = docs.where("doc_id is not null").unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
     cut = where_computed(remove_repeated_passages(docs), "n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return (cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint"))).select(*COLUMNS)
+    return (cut.withColumn("text", without_spans("text", "spans")).withColumn("n_chars", F.char_length("text").cast("bigint"))).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -268,3 +268,10 @@ def test_long_texts_share_a_short_passage(spark):
     found = {r.id: r for r in both.select("id", syncmers.likeness("x", "y").alias("near"), syncmers.matching_places("x", "y").alias("m")).collect()}
     assert found[1].near > 0 and len(found[1].m) > 20 and {p.left - p.right for p in found[1].m} == {8500}
     assert found[2].near == 0 and len(found[2].m) > 5
+
+
+def test_cut_texts_keep_their_line_breaks(spark):
+    texts = [PASSAGE, f"a\n  b\n{PASSAGE}\n\n  c\td\n", f"e\n\tf {PASSAGE}\n", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source", "0L n_chars")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: PASSAGE, 1: "a\n  b\nc\td\n", 2: "e\n\tf\n", 3: None}

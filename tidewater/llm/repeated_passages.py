@@ -18,6 +18,7 @@ different string, so a passage that millions of documents hold stays cheap.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -281,6 +282,25 @@ def _cut(texts: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
                                        pa.array(spans, pa.list_(pa.int64()))], ["n_words", "n_removed", "kept", "spans"])
 
 
+@F.arrow_udf(StringType())
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the word ranges in ``spans``; all other white space stays as it was."""
+    left = []
+    for text, edges in zip(texts, spans.to_pylist()):
+        if not edges:
+            left.append(text.as_py())
+            continue
+        data, at, parts = text.as_py().encode(), 0, []
+        words = [m.span() for m in re.finditer(rb"\S+", data)]
+        for a, b in zip(edges[::2], edges[1::2]):
+            # At the end of a text the white space before the passage goes, elsewhere that after it.
+            last = b == len(words)
+            parts.append(data[at:words[a - 1][1] if last and a else words[a][0]])
+            at = words[-1][1] if last else words[b][0]
+        left.append(b"".join([*parts, data[at:]]).decode())
+    return pa.array(left, pa.string())
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``kept`` (the words left, joined by one space) and ``spans`` to every row.
 
