@@ -19,13 +19,16 @@ than ``n // 9`` of them.  The join uses this as a pigeonhole:
   order, so two linked sets always meet.
 
 Sets that meet are first compared by short sketches, which never rule out a
-link, and those left by all their shingles.  Equal sets are treated as one.
-Groups of any size are compared in blocks, each of which returns only as many
-links as keep its members connected.
+link.  What these leave falls into small clusters, in which sets are compared
+by all their shingles.  Equal sets are treated as one.  Groups of any size are
+compared in blocks, each of which returns only as many links as keep its
+members connected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -44,7 +47,7 @@ BAND_GROWTH = 1.5
 #: Segments of fewer shingles cost more (in unrelated texts met) than the neighbourhood that replaces them.
 LEAST_SEGMENT = 3
 #: Shingles in one block of sets that are compared with each other.
-BLOCK_SHINGLES = 1 << 17
+BLOCK_SHINGLES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INDEX = "doc_id bigint, row bigint, n_shingles bigint, digest binary, keys array<bigint>, sketch binary"
 
@@ -114,57 +117,77 @@ def _most_differences(size: np.ndarray | int, other: int) -> np.ndarray | int:
     return (size + other) // (2 * SHARED_PER_DIFFERENCE + 1)
 
 
+def _forest(nodes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[int]:
+    """Pairs, as a flat list, that connect what ``near`` links: of some places it names those near a given one."""
+    pairs, waiting = [], np.arange(len(nodes))
+    while len(waiting) > 1:
+        queue, waiting = [waiting[0]], waiting[1:]
+        while queue and len(waiting):
+            at = queue.pop()
+            found = near(at, waiting)
+            if len(found):
+                waiting = np.setdiff1d(waiting, found, assume_unique=True)
+                queue += found.tolist()
+                for other in found.tolist():
+                    pairs += [int(nodes[at]), int(nodes[other])]
+    return pairs
+
+
+def _near_sketches(sketches: list[bytes], sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which places' sketches allow a link to a given one."""
+    cells = min(map(len, sketches))
+    table = np.stack([np.frombuffer(s, np.uint8).reshape(-1, cells).sum(0, dtype=np.uint8) for s in sketches])
+    return lambda at, others: others[np.count_nonzero(table[others] != table[at], axis=1) <= _most_differences(sizes[others], sizes[at])]
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _near_by_sketch(blocks: pa.Array) -> pa.Array:
-    """Of each block, the nodes whose sketch allows a link to another one."""
+    """Links that the sketches of each block's members allow."""
     out = []
     for block in blocks:
-        members = block.values
-        nodes, sizes = (members.field(name).to_numpy() for name in ("node", "size"))
-        sketches = [np.frombuffer(s, np.uint8) for s in members.field("sketch").to_pylist()]
-        cells = min(map(len, sketches))
-        table = np.stack([s.reshape(-1, cells).sum(0, dtype=np.uint8) for s in sketches])
-        near = np.zeros(len(nodes), bool)
-        for i in range(len(nodes) - 1):
-            met = np.count_nonzero(table[i + 1:] != table[i], axis=1) <= _most_differences(sizes[i + 1:], sizes[i])
-            near[i + 1:] |= met
-            near[i] |= met.any()
-        out.append(nodes[near])
+        nodes, sizes, sketches = (block.values.field(name) for name in ("node", "size", "sketch"))
+        out.append(_forest(nodes.to_numpy(), _near_sketches(sketches.to_pylist(), sizes.to_numpy())))
     return pa.array(out, pa.list_(pa.int64()))
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def _linked(blocks: pa.Array) -> pa.Array:
-    """A spanning forest of the links inside each block, as a flat list of pairs."""
+    """Links between the members of each block, by all their shingles."""
     out = []
     for block in blocks:
-        members, pairs = block.values, []
-        nodes, shingles = members.field("node").to_numpy(), members.field("shingles")
+        nodes, shingles = (block.values.field(name) for name in ("node", "shingles"))
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-        starts = np.cumsum(sizes) - sizes
-        _, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
-        held, waiting = np.zeros(codes.max() + 1, bool), np.ones(len(nodes), bool)
-        for first in range(len(nodes)):
-            queue = [first] if waiting[first] else []
-            waiting[first] = False
-            while queue and waiting.any():
-                at = queue.pop()
-                own = codes[starts[at]:starts[at] + sizes[at]]
-                held[own] = True
-                shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
-                held[own] = False
-                near = np.flatnonzero(waiting & (100 * shared >= SIMILAR_PERCENT * (sizes + sizes[at] - shared)))
-                waiting[near] = False
-                queue += near.tolist()
-                for other in near.tolist():
-                    pairs += [int(nodes[at]), int(nodes[other])]
-        out.append(pairs)
+        hashes, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        sets = np.split(codes, np.cumsum(sizes)[:-1])
+        possible = _near_sketches([_sketch(hashes[own].view(np.uint64)) for own in sets], sizes)
+        held = np.zeros(len(hashes), bool)
+
+        def near(at, others):
+            others = possible(at, others)
+            held[sets[at]] = True
+            shared = np.array([np.count_nonzero(held[sets[other]]) for other in others.tolist()], np.int64)
+            held[sets[at]] = False
+            return others[100 * shared >= SIMILAR_PERCENT * (sizes[others] + sizes[at] - shared)]
+
+        out.append(_forest(nodes.to_numpy(), near))
     return pa.array(out, pa.list_(pa.int64()))
 
 
 def _blocks(members: DataFrame, *values: str) -> DataFrame:
-    """Gather ``members`` (``key``, ``low``, ``high`` and the named values) block by block."""
-    return members.groupBy("key", "low", "high").agg(F.collect_list(F.struct(*values)).alias("members")).where("size(members) > 1")
+    """Gather the named values of a group's members, two blocks at a time, so that any two members meet.
+
+    ``members`` has ``key``, ``node`` and ``blocks``, the number of blocks of the group.
+    """
+    placed = (members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    return (placed.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .agg(F.collect_list(F.struct(*values)).alias("members")).where("size(members) > 1"))
+
+
+def _pairs(flat: DataFrame) -> DataFrame:
+    """Flat lists of pairs as rows (``a``, ``b``)."""
+    pairs = F.explode(F.expr("transform(sequence(1, size(flat) div 2), i -> struct(flat[2 * i - 2] as a, flat[2 * i - 1] as b))"))
+    return where_computed(flat, "size(flat) > 0").select(pairs.alias("link")).select("link.a", "link.b").distinct()
 
 
 def _row_name() -> Column:
@@ -205,23 +228,23 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     ``sets`` has one row for each different set: ``node``, ``row``, ``digest``,
     ``n_shingles``, ``keys`` and ``sketch``.
     """
+    def blocks(shingles):
+        return F.ceil(shingles / BLOCK_SHINGLES).cast("int").alias("blocks")
+
     entries = sets.select("node", "n_shingles", F.explode("keys").alias("key"))
     met = (entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("mix"), F.min("node").alias("first"),
                                       F.max("node").alias("last"), F.max("n_shingles").alias("largest")).where("n > 1"))
     # Linked sets meet under many keys; keys with the same members are compared once.
-    groups = staged(met.groupBy("n", "mix", "first", "last").agg(F.min("key").alias("key"), F.max("largest").alias("largest"))
-                    .select("key", F.ceil(F.col("n") * F.col("largest") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    members = (entries.select("node", "key").join(groups, "key")
-               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .select("key", "node", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-               .select("key", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    sketched = members.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch"), "node")
-    near = staged(_blocks(sketched, "node", "size", "sketch").select("key", "low", "high", F.explode(_near_by_sketch("members")).alias("node")))
-    wanted = staged(near.select("node").distinct().join(sets.select("node", "row", "digest"), "node"))
-    shingles = _shingles_of(docs, wanted.select("row")).join(wanted.select("node", "digest"), "digest").select("node", "shingles")
-    pairs = F.explode(F.expr("transform(sequence(1, size(flat) div 2), i -> struct(flat[2 * i - 2] as a, flat[2 * i - 1] as b))"))
-    found = _blocks(near.join(shingles, "node"), "node", "shingles").select(_linked("members").alias("flat"))
-    return where_computed(found, "size(flat) > 0").select(pairs.alias("link")).select("link.a", "link.b").distinct()
+    groups = (met.groupBy("n", "mix", "first", "last").agg(F.min("key").alias("key"), F.max("largest").alias("largest"))
+              .select("key", blocks(F.col("n") * F.col("largest"))))
+    sketched = entries.select("node", "key").join(groups, "key").join(sets.select("node", F.col("n_shingles").alias("size"), "sketch"), "node")
+    near = connected_components(_pairs(_blocks(sketched, "node", "size", "sketch").select(_near_by_sketch("members").alias("flat"))))
+    # Whole sets travel once for each cluster of near sketches, not once for each key.
+    clusters = staged(near.join(sets.select("node", "row", "digest", "n_shingles"), "node"))
+    sizes = clusters.groupBy("root").agg(blocks(F.sum("n_shingles")))
+    members = clusters.join(sizes, "root").select(F.col("root").alias("key"), "node", "digest", "blocks")
+    whole = members.join(_shingles_of(docs, clusters.select("row")), "digest")
+    return _pairs(_blocks(whole, "node", "shingles").select(_linked("members").alias("flat")))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
