@@ -10,11 +10,11 @@ from tidewater.llm import piece_lattice
 TEXTS = [(1, "Low tide at  the quay"), (2, "größte Übung 東京 🙂\n\ttab"), (3, None), (4, ""), (5, " "), (6, "  a "), (1, "Low tide at  the quay"), (None, "abc" * 40)]
 
 
-def plain(word, table):
+def plain(word, table, longest=16):
     best = [(0.0, [])]
     for end in range(1, len(word) + 1):
         options = []
-        for start in range(max(0, end - piece_lattice.MAX_PIECE_CHARS), end):
+        for start in range(max(0, end - longest), end):
             part = word[start:end]
             if part in table:
                 options.append((best[start][0] + table[part][1], best[start][1] + [table[part][0]]))
@@ -35,7 +35,22 @@ def test_best_paths_and_round_trip(spark):
     key = lambda row: (row[0] is None, row[0] or 0, row[1])
     assert sorted(((r.doc_id, r.text) for r in rows), key=key) == sorted(((i, t or "") for i, t in TEXTS), key=key)
     assert all(library.decode(r.ids) == r.text for r in rows)
+    assert all(library.encode(r.text) == r.ids for r in rows if r.text.strip())
     words = ["▁tide", "▁größte", "▁東京", "▁🙂\n", "▁" + "abc" * 40]
-    found = piece_lattice.encode_words(spark.createDataFrame([(w, [1]) for w in words], "word string, blocks array<long>"), pieces)
+    # Scores that are no whole numbers stand for a vocabulary that isn't trained by merges.
+    scored = pieces.withColumn("score", pieces.score - 0.5)
+    table = {piece: (i, score - 0.5) for piece, (i, score) in table.items()}
+    found = piece_lattice.encode_words(spark.createDataFrame([(w, [1]) for w in words], "word string, blocks array<long>"), scored)
     assert {r.word: r.ids for r in found.collect()} == {w: plain(w, table) for w in words}
     assert piece_lattice.encode_documents(docs.where("doc_id = -1"), pieces).count() == 0
+
+
+def test_ids_are_the_library_s(spark, data_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.VOCABULARY)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    docs = piece_lattice.read_documents(spark, os.path.join(data_dir, "sf0.01"), "doc_id", "text")
+    long = spark.createDataFrame([(-1, "tide" * 1000 + " " + "ebbandflow" * 7)], "doc_id long, text string")
+    texts = docs.unionByName(long)
+    coded = piece_lattice.encode_documents(texts, piece_lattice.read_pieces(spark, path))
+    found = {r.doc_id: r.ids for r in coded.collect()}
+    assert {r.doc_id for r in texts.collect() if library.encode(r.text or "") != found[r.doc_id]} == set()

@@ -4,17 +4,15 @@ Spaces become visible marks that open the next word, and texts are cut where
 no piece of the vocabulary reaches across: between letters and other
 characters.  Every different word is encoded once: its substrings up to the
 longest piece are exploded and joined to the piece table, the matches are
-grouped by word into a lattice, and a fold over it (Viterbi) keeps the path
-with the highest sum of piece scores.  Characters without a piece of their own
-are spelled in bytes.
+grouped by word into a lattice, and a fold over it finds the word's pieces.
+Scores of a vocabulary trained by pair merging are its merges' ranks (whole
+numbers); the fold then merges in that order.  For other vocabularies it keeps
+the path with the highest sum of scores (Viterbi).  Characters without a piece
+of their own are spelled in bytes.
 
 Documents never travel.  Each block of neighbouring rows in a file names its
 different words, the ids of these come back as the block's own dictionary in
 the shared folder, and the rows of the block are written out through it.
-
-The path maximises the vocabulary's scores, as unigram models do.  A
-vocabulary trained by pair merging gives valid ids that decode exactly, but
-not always those its merge order would choose.
 """
 
 from __future__ import annotations
@@ -33,8 +31,6 @@ from tidewater.session import checkpoint_root
 
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
-#: Longer pieces (long runs of spaces) are left out of the lattice.
-MAX_PIECE_CHARS = 16
 #: Score of a byte; any path of real pieces is better.
 BYTE_SCORE = -1e7
 #: Rows of a file that share one dictionary.
@@ -60,31 +56,60 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
 
     Rows are dealt out by word first, and all later steps keep to that.
     """
-    first_byte = pieces.where("byte = 0").select("id").first()
+    whole, first_byte = pieces.where("byte is null"), pieces.where("byte = 0").select("id").first()
+    longest, merged = whole.agg(F.max(F.char_length("piece")), F.min(F.col("score") == F.floor("score"))).first()
     dealt = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (words.repartition(dealt, "word").groupBy("word").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
              .select("word", "blocks", F.explode(F.expr("sequence(0, char_length(word) - 1)")).alias("_start"))
              .select("word", F.expr("if(_start = 0, blocks, null)").alias("blocks"), "_start",
-                     F.explode(F.expr(f"sequence(_start + 1, least(_start + {MAX_PIECE_CHARS}, char_length(word)))")).alias("_end"))
+                     F.explode(F.expr(f"sequence(_start + 1, least(_start + {longest}, char_length(word)))")).alias("_end"))
              .withColumn("piece", F.expr("substring(word, _start + 1, _end - _start)")))
     # The piece table is as large as the vocabulary, whatever the corpus.
-    table = F.broadcast(pieces.where("byte is null").select("piece", "id", "score"))
-    edges = spans.join(table, "piece", "left").where("id is not null or _end = _start + 1")
-    lattice = edges.groupBy("word").agg(
-        F.first(F.expr("if(_end = 1, blocks, null)"), ignorenulls=True).alias("blocks"),
-        F.sort_array(F.collect_list(F.expr("struct(_end as end, _start as start, id, score)"))).alias("_edges"))
+    edges = spans.join(F.broadcast(whole.select("piece", "id", "score")), "piece", "left").where("id is not null or _end = _start + 1")
+    order = "struct(-score as cost, _start as start, _end as end, id)" if merged else "struct(_end as end, _start as start, id, score)"
+    lattice = edges.groupBy("word").agg(F.first(F.expr("if(_end = 1, blocks, null)"), ignorenulls=True).alias("blocks"),
+                                        F.sort_array(F.collect_list(F.expr(order))).alias("_edges"))
+    letter = "encode(substring(word, e.end, 1), 'UTF-8')"
+    spelled = f"""transform(sequence(1, octet_length({letter})), i -> cast(conv(hex(substring({letter}, i, 1)), 16, 10) as int) + {first_byte.id if first_byte else 0})"""
+    ids = _merged_path(spelled) if merged else _best_path(letter, spelled, longest)
+    return lattice.select("word", "blocks", F.expr(ids).alias("ids"))
+
+
+def _merged_path(spelled: str) -> str:
+    """Join neighbouring pieces in the order in which the vocabulary learned to.
+
+    At first every character is a piece.  An edge applies when it covers exactly
+    two of the present pieces.  The state marks where pieces end: in the bits of
+    a number, or for long words in the bytes of a string.
+    """
+    inner = "(shiftleft(1L, e.end) - shiftleft(2L, e.start))"
+    ends = "getbit({0}, e.start) = 1 and getbit({0}, e.end) = 1 and bit_count({0} & " + inner + ") = {1}"
+    short = (f"aggregate(_edges, shiftleft(2L, char_length(word)) - 1, (marks, e) -> if({ends.format('marks', 1)}, marks & ~{inner}, marks))", ends)
+    between = "substring({0}, e.start + 2, e.end - e.start - 1)"
+    ends = ("substring({0}, e.start + 1, 1) = X'31' and substring({0}, e.end + 1, 1) = X'31' and "
+            "octet_length(replace(cast(" + between + " as string), '0', '')) = {1}")
+    cleared = "overlay(marks placing cast(repeat('0', e.end - e.start - 1) as binary) from e.start + 2)"
+    long = (f"aggregate(_edges, cast(repeat('1', char_length(word) + 1) as binary), (marks, e) -> if(e.end - e.start > 1 and {ends.format('marks', 1)}, {cleared}, marks))", ends)
+
+    def path(fold: str, ends: str) -> str:
+        left = f"filter(_edges, e -> {ends.format('marks[0]', 0)})"
+        in_place = f"sort_array(transform({left}, e -> struct(e.start as start, e.end as end, e.id as id)))"
+        return f"flatten(flatten(transform(array(array({fold})), marks -> transform({in_place}, e -> if(e.id is null, {spelled}, array(e.id))))))"
+
+    return f"if(char_length(word) <= 60, {path(*short)}, {path(*long)})"
+
+
+def _best_path(letter: str, spelled: str, longest: int) -> str:
+    """The path with the highest sum of scores (Viterbi)."""
     # The state holds the best paths to the last places that a piece can start from.
     state = "array<struct<end: int, score: double, ids: array<int>>>"
     last, before = "element_at(paths, -1)", "element_at(paths, e.start - element_at(paths, -1).end - 1)"
-    letter = "encode(substring(word, e.end, 1), 'UTF-8')"
-    spelled = f"""transform(sequence(1, octet_length({letter})), i -> cast(conv(hex(substring({letter}, i, 1)), 16, 10) as int) + {first_byte.id if first_byte else 0})"""
     score = f"{before}.score + coalesce(e.score, octet_length({letter}) * {BYTE_SCORE}D)"
     path = f"struct(e.end as end, {score} as score, concat({before}.ids, if(e.id is null, {spelled}, array(e.id))) as ids)"
-    best = f"""aggregate(_edges, cast(array(struct(0, 0D, array())) as {state}), (paths, e) -> cast(case
-        when {last}.end < e.end then concat(slice(paths, greatest(size(paths) - {MAX_PIECE_CHARS - 1}, 1), {MAX_PIECE_CHARS}), array({path}))
+    return f"""aggregate(_edges, cast(array(struct(0, 0D, array())) as {state}), (paths, e) -> cast(case
+        when {last}.end < e.end then concat(slice(paths, greatest(size(paths) - {longest - 1}, 1), {longest}), array({path}))
         when {last}.score <= {score} then concat(slice(paths, 1, size(paths) - 1), array(array_max(array({last}, {path}))))
         else paths end as {state}), paths -> {last}.ids)"""
-    return lattice.select("word", "blocks", F.expr(best).alias("ids"))
 
 
 def _split(pattern: str):
