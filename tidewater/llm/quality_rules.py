@@ -105,8 +105,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     buckets = bucket_count(docs.count())
     target = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
+    # The trusted ids grow with the corpus, so they are never sent to all tasks.
     # Rows without an id match nothing; in the join they would all go to one task.
-    marked = (docs.where("doc_id is not null").join(target, "doc_id", "left")
+    marked = (docs.where("doc_id is not null").join(target.hint("merge"), "doc_id", "left")
               .unionByName(docs.where("doc_id is null").withColumn("_trusted", F.lit(None).cast("int"))))
     counts = (with_ngrams(marked, buckets)
               .select("_trusted", F.explode_outer("_ngrams").alias("bucket"))
