@@ -25,12 +25,11 @@ from tidewater.session import ensure_session_defaults
 PASSAGE_BYTES = 512
 #: Labelled documents used for training, at most.
 MAX_TRAINING_DOCUMENTS = 4000
-#: Passages of one training document that enter training, at most (evenly spaced).
-MAX_TRAINING_PASSAGES = 24
 #: Documents scoring at least this are predicted to be good.
 GOOD_SCORE = 0.3
 HIDDEN = 24
-CHUNK_BYTES = 4 << 20
+#: Texts are described together up to this size; features take about 60 times as much memory.
+CHUNK_BYTES = 1 << 19
 _CLASSES = 16
 N_FEATURES = _CLASSES * _CLASSES + 3
 
@@ -151,7 +150,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, updates: int = 2000, batch:
         for chosen in np.array_split(order, max(1, len(order) // batch)):
             sizes = np.array([len(bags[i]) for i in chosen])
             step += 1
-            for i, g in enumerate(model.gradients(np.concatenate([bags[i] for i in chosen]), sizes, labels[chosen])):
+            for i, g in enumerate(model.gradients(np.concatenate([bags[i] for i in chosen]).astype(np.float32), sizes, labels[chosen])):
                 mean[i], square[i] = 0.9 * mean[i] + 0.1 * g, 0.99 * square[i] + 0.01 * g * g
                 change = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-7)
                 setattr(model, fields[i], (getattr(model, fields[i]) - rate * change * (1 - epoch / epochs)).astype(np.float32))
@@ -176,8 +175,8 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Learn from the labelled documents: ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor).
 
     ``MAX_TRAINING_DOCUMENTS`` ids are taken by hash order, the same ones on
-    every run.  Rows without an id or a label are ignored; of contradicting
-    labels of one document the larger counts.
+    every run, each with all its passages.  Rows without an id or a label are
+    ignored; of contradicting labels of one document the larger counts.
     """
     sample = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS))
@@ -187,15 +186,13 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
             label, bags = batch.column("_label").to_pylist(), []
             for data, sizes in _pieces(batch.column("text")):
                 features, passages = passage_features(data, sizes)
-                for bag in np.split(features, np.cumsum(passages)[:-1]):
-                    keep = np.unique(np.linspace(0, len(bag) - 1, min(len(bag), MAX_TRAINING_PASSAGES)).astype(int))
-                    bags.append(bag[keep].astype(np.float16).tobytes())
+                bags += [bag.astype(np.float16).tobytes() for bag in np.split(features, np.cumsum(passages)[:-1])]
             yield pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(bags, pa.binary())], ["label", "bag"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("_label").cast("int").alias("_label"))
             .mapInArrow(encode, "label int, bag binary").collect())
     rows.sort(key=lambda r: (r.label, bytes(r.bag)))
-    bags = [np.frombuffer(r.bag, np.float16).reshape(-1, N_FEATURES).astype(np.float32) for r in rows]
+    bags = [np.frombuffer(r.bag, np.float16).reshape(-1, N_FEATURES) for r in rows]
     return fit(bags, np.array([r.label for r in rows], np.float32))
 
 

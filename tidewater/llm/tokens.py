@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each different word encoded once per Python worker."""
+"""Token ids of whole texts, with each different word encoded once per task."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from array import array
 from collections.abc import Callable
 from functools import cache
 
-#: Words remembered by one Python worker; later new words are encoded each time they come.
-MAX_WORDS = 1 << 19
+#: Memory for the words one task remembers; later new words are encoded each time they come.
+MEMORY_BYTES = 32 << 20
+#: What a remembered word takes besides its letters and ids.
+_ENTRY_BYTES = 180
 VOCABULARY = "word_bpe_49k.json"
 _TRAILING = b".,;:!?*#$%&|"
 #: Words on which the short way for plain letter runs must agree with the whole tokenizer.
@@ -29,6 +31,12 @@ def _byte_letters() -> dict[int, str]:
 
 
 @cache
+def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
 def word_encoder(path: str) -> Callable[[str | None], bytes]:
     """A function giving a text's ids as little-endian unsigned 32-bit integers.
 
@@ -36,12 +44,10 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
     such as a BPE vocabulary with word ends.  A text's ids are then those of
     its words, one after the other.  NULL counts as empty; no special tokens
     are added.  New words made of letters go straight to the merge model,
-    provided this agrees with the whole tokenizer on some probe words.
+    provided this agrees with the whole tokenizer on some probe words.  The
+    words it remembers are freed with the function.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer, known, letters = Tokenizer.from_file(path), {}, _byte_letters()
+    tokenizer, known, letters, room = _tokenizer(path), {}, _byte_letters(), MEMORY_BYTES
     model = tokenizer.model
 
     def whole(word: bytes) -> bytes:
@@ -69,11 +75,13 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
         return array("I", [t.id for t in model.tokenize(piece)]).tobytes()
 
     def ids(word: bytes) -> bytes:
+        nonlocal room
         found = known.get(word)
         if found is None:
             found = encode_word(word)
-            if len(known) < MAX_WORDS:
+            if room > 0:
                 known[word] = found
+                room -= len(word) + len(found) + _ENTRY_BYTES
         return found
 
     encode_word = short
