@@ -37,6 +37,14 @@ class Decoded:
     def valid(self) -> DataFrame:
         return self.tagged.where(F.col(REASON).isNull()).select(*self.valid_columns)
 
+    @property
+    def strict(self) -> DataFrame:
+        """The typed rows of a load that fails on the first refused row it meets, naming its key and the reason."""
+        named = F.concat_ws(" ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.key_columns])
+        passes = F.when(F.col(REASON).isNull(), True).otherwise(
+            F.raise_error(F.concat(F.lit("refused record "), named, F.lit(": "), F.col(REASON))).cast("boolean"))
+        return self.tagged.where(passes).select(*self.valid_columns)
+
     @property
     def rejected(self) -> DataFrame:
         return self.tagged.where(F.col(REASON).isNotNull()).select(
@@ -198,19 +206,21 @@ KAFKA_KEYS = ("kafka_partition", "kafka_offset")
 BEHAVIOR_FIELDS = ["userId", "itemId", "categoryId", "behavior", "timestamp"]
 
 
-def decode_behavior_records(records: DataFrame) -> Decoded:
+def decode_behavior_records(records: DataFrame, keep: tuple[str, ...] = ()) -> Decoded:
     """Behaviour JSON bound to a record by field name.
 
     Unknown fields refuse the record.  ``userId`` and ``timestamp`` must be
     present non-null 64-bit integers (text of digits counts); the other fields
-    are text, NULL when absent or null.
+    are text, NULL when absent or null.  ``keep`` names further record columns
+    to carry.
     """
-    parsed = _with_json_fields(records, "value", BEHAVIOR_FIELDS, ["kafka_partition", "kafka_offset"])
+    carried = [*KAFKA_KEYS, *keep]
+    parsed = _with_json_fields(records, "value", BEHAVIOR_FIELDS, carried)
     raw, keys = F.col("value"), F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in BEHAVIOR_FIELDS]))) > 0
     user, ts = strict_long(_field("userId")), strict_long(_field("timestamp"))
     tagged = parsed.select(
-        "kafka_partition", "kafka_offset", "value",
+        *carried, "value",
         user.alias("userId"), _field("itemId").alias("itemId"), _field("categoryId").alias("categoryId"),
         _field("behavior").alias("behavior"), ts.alias("timestamp"),
         _first_failure([
@@ -222,7 +232,26 @@ def decode_behavior_records(records: DataFrame) -> Decoded:
             (ts.isNull(), "timestamp is not a 64-bit integer"),
         ]).alias(REASON),
     )
-    return Decoded(tagged, KAFKA_KEYS + tuple(BEHAVIOR_FIELDS), KAFKA_KEYS, "value")
+    return Decoded(tagged, (*carried, *BEHAVIOR_FIELDS), KAFKA_KEYS, "value")
+
+
+# A JSON string, or a number outside of strings.
+STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+
+
+def _text_map(name: str, text: Column) -> Column:
+    """An object field as a map of texts: other values become their JSON text, nulls stay NULL.
+
+    Parsing writes fractions and exponents anew (``1.50`` as ``1.5``).  Where
+    ``text``, the field's parsed text, has any, the numbers are taken from the
+    record's own value, in which they are put in quotes first.
+    """
+    parsed = F.from_json(text, "map<string,string>")
+    mark = "\x01"  # never part of a JSON text
+    marked = F.regexp_replace("value", STRING_OR_NUMBER, f"$1{mark}$2{mark}")
+    written = F.from_json(F.translate(F.replace(marked, F.lit(mark * 2), F.lit("")), mark, '"'), f"`{name}` map<string,string>")[name]
+    exact = F.transform_values(parsed, lambda key, v: F.when(written[key].rlike("^-?[0-9][0-9.eE+-]*$"), written[key]).otherwise(v))
+    return F.when(text.rlike(r":\s*-?[0-9]+[.eE]"), exact).otherwise(parsed)
 
 
 def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
@@ -250,8 +279,7 @@ def decode_json_records(records: DataFrame, fields: list[tuple[str, str]],
             v = strict_int(text)
             checks.append((text.isNotNull() & v.isNull(), f"{name} is not a 32-bit integer"))
         elif kind == "map":
-            # An object of text values: nested values keep their JSON text, nulls stay NULL.
-            v = F.from_json(text, "map<string,string>")
+            v = _text_map(name, text)
             checks.append((text.isNotNull() & ~text.startswith("{"), f"{name} is not an object"))
             checks.append((text.isNotNull() & v.isNull(), f"{name} is not an object"))
         else:
