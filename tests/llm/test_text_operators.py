@@ -275,3 +275,25 @@ def test_cut_texts_keep_their_line_breaks(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source", "0L n_chars")
     kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert kept == {0: PASSAGE, 1: "a\n  b\nc\td\n", 2: "e\n\tf\n", 3: None}
+
+
+def test_columns_named_like_results_or_helpers(spark):
+    """A stage takes the output of another, and no column of the caller is lost."""
+    names = "doc_id long, text string, _n int, _words int, _tie int, kept string, spans string, Score int, _cut int"
+    table = spark.createDataFrame([(1, PASSAGE, 1, 2, 3, "a", "b", 4, 5), (2, "so " + PASSAGE, 6, 7, 8, "c", "d", 9, 10)], names)
+    judged = quality_rules.apply_quality_rules(table, table.limit(0))
+    cut = repeated_passages.remove_repeated_passages(judged)
+    assert len({c.lower() for c in cut.columns}) == len(cut.columns)
+    got = {r.doc_id: (r._n, r._words, r._tie, r._cut, r.n_words, r.n_removed) for r in cut.collect()}
+    assert got == {1: (1, 2, 3, 5, 30, 0), 2: (6, 7, 8, 10, 31, 30)}
+    counted = quality_rules.text_statistics(table).where("doc_id = 2").first()
+    assert (counted._n, counted.kept, counted.n_words) == (6, "c", 31)
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    """Of two texts under one id, one copies another document; the other one has no copy and stays."""
+    other = " ".join(f"lone{i}" for i in range(40))
+    rows = [(3, LONG), (5, LONG), (5, other), (5, other), (None, LONG)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, LONG), (3, LONG), (5, other)])

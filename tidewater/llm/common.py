@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -43,6 +44,18 @@ def where_computed(df: DataFrame, condition: str) -> DataFrame:
             .where(F.expr(condition) & (F.col("_row") >= 0)).drop("_row"))
 
 
+def beside_others(docs: DataFrame, own: list[str], compute: Callable[[DataFrame], DataFrame], results: list[str]) -> DataFrame:
+    """Apply ``compute``, which reads the columns ``own`` and adds ``results``, to a table with any other columns.
+
+    Other columns are renamed while it works, so none can clash with a name it
+    uses.  They come back unchanged, but for those named like a result, which
+    the result replaces.
+    """
+    taken, aside = {r.lower() for r in results}, {c: f"_other_{i}" for i, c in enumerate(docs.columns) if c not in own}
+    out = compute(docs.withColumnsRenamed(aside))
+    return out.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns if c.lower() not in taken], *results)
+
+
 def number_within(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps.
 

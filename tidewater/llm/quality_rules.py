@@ -18,7 +18,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import SPACES, read_documents
+from tidewater.llm.common import SPACES, beside_others, read_documents
 from tidewater.session import ensure_session_defaults
 
 MIN_BUCKETS = 1 << 15
@@ -31,6 +31,7 @@ PRIOR = 5
 SYMBOLS = r"[#*$%&|<>]"
 #: A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -39,8 +40,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``; ``word_chars``: code points inside words; ``n_symbols``;
     ``n_dup_lines``: lines with a word that equal an earlier line;
     ``n_repeat_words``: words inside three-word windows that occur at least
-    twice in the text, the first occurrence included.
+    twice in the text, the first occurrence included.  Columns of these names
+    are replaced, all others stay.
     """
+    return beside_others(docs, [text], lambda own: _with_statistics(own, text), STATISTICS)
+
+
+def _with_statistics(docs: DataFrame, text: str) -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     words = docs.withColumn("_words", F.array_remove(F.split(body, SPACES), ""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
@@ -128,16 +134,21 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A text fails the base rules with fewer than ``MIN_WORDS`` words or when
     more than half of its words lie in repeated three-word windows.  NULL and
     empty texts have no words and fail.  Repeated rows get equal verdicts.
+    Columns of these names are replaced, all others stay.
     """
     ratios = likelihood_ratios(docs.select("doc_id", "text"), trusted)
     table = F.split(F.lit(" ".join(f"{r:.5f}" for r in ratios)), " ").cast("array<double>")
     total = F.aggregate("_ngrams", F.lit(0.0), lambda s, bucket: s + F.get(table, bucket))
-    return (with_ngrams(text_statistics(docs), len(ratios))
-            .withColumn("score", F.when(F.size("_ngrams") > 0, total / F.size("_ngrams")).otherwise(F.lit(0.0)))
-            .drop("_ngrams")
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE)))
+
+    def judged(own: DataFrame) -> DataFrame:
+        return (with_ngrams(_with_statistics(own, "text"), len(ratios))
+                .withColumn("score", F.when(F.size("_ngrams") > 0, total / F.size("_ngrams")).otherwise(F.lit(0.0)))
+                .drop("_ngrams")
+                .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+                .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE)))
+
+    return beside_others(docs, ["doc_id", "text"], judged, [*STATISTICS, "score", "base_failed", "kept"])
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:

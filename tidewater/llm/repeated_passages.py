@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tidewater.llm.common import read_documents
+from tidewater.llm.common import beside_others, read_documents
 
 WINDOW = 20
 MINIMISER = 3
@@ -36,6 +36,8 @@ MINIMISER = 3
 SAMPLE_DOCUMENTS = 8192
 MAX_COMMON = 20_000
 CHUNK_BYTES = 8 << 20
+#: Text whose windows one bucket takes, about, so that a bucket stays small however large the input's splits are.
+BUCKET_BYTES = 16 << 20
 #: Most windows in one packed string.
 MAX_RUN = 32
 NO_ID = (1 << 63) - 1
@@ -203,9 +205,8 @@ def _repeats(entries: dict[str, np.ndarray], texts: list[bytes]) -> np.ndarray:
     return _joined_runs(*(np.concatenate(column) for column in zip(*found)))
 
 
-def _common_runs(docs: DataFrame) -> np.ndarray:
-    """Hashes of word runs that at least one in 500 sampled documents holds, sorted."""
-    rows = docs.count()
+def _common_runs(docs: DataFrame, rows: int) -> np.ndarray:
+    """Hashes of word runs that at least one in 500 sampled documents holds, sorted; ``rows`` counts all documents."""
     if not rows:
         return np.zeros(0, np.uint64)
     sample = docs.select("text").sample(min(1.0, SAMPLE_DOCUMENTS / rows), seed=11)
@@ -229,7 +230,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ``docs`` has ``_id``, ``_tie`` and ``text``; (``_id``, ``_tie``) orders and names documents,
     and rows equal in both are one document.
     """
-    common, buckets = _common_runs(docs), 2 * max(1, docs.rdd.getNumPartitions())
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    common, buckets = _common_runs(docs, size["rows"]), max(2 * docs.rdd.getNumPartitions(), -(-size["bytes"] // BUCKET_BYTES), 2)
 
     def pack(batches):
         for batch in batches:
@@ -307,14 +309,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``spans`` lists the removed word ranges as start, end, start, end and so
     on.  NULL and short texts have no window and keep all words.  Rows equal
     in ``doc_id`` and text are one document and get one result; rows without a
-    ``doc_id`` come last in the order.
+    ``doc_id`` come last in the order.  Columns of these names are replaced,
+    all others stay.
     """
-    keyed = (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
-             .withColumn("_tie", F.xxhash64("doc_id", "text")))
-    gone = (repeated_windows(keyed.select("_id", "_tie", "text")).groupBy("_id", "_tie")
-            .agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows")))
-    cut = keyed.join(gone, ["_id", "_tie"], "left").withColumn("_cut", _cut("text", "_starts", "_windows"))
-    return cut.select(*[docs[c] for c in docs.columns], "_cut.n_words", "_cut.n_removed", "_cut.kept", "_cut.spans")
+    def cut(own: DataFrame) -> DataFrame:
+        keyed = (own.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
+                 .withColumn("_tie", F.xxhash64("doc_id", "text")))
+        gone = (repeated_windows(keyed.select("_id", "_tie", "text")).groupBy("_id", "_tie")
+                .agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows")))
+        return (keyed.join(gone, ["_id", "_tie"], "left").withColumn("_cut", _cut("text", "_starts", "_windows"))
+                .select(*own.columns, "_cut.*"))
+
+    return beside_others(docs, ["doc_id", "text"], cut, ["n_words", "n_removed", "kept", "spans"])
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,24 +94,25 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``fingerprint``, ``component_id``) of every row.
+    """(``doc_id``, ``fingerprint``, ``component_id``, ``group``, ``text_hash``) of every row.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's
     own included.  Texts without words share the fingerprint 0.  Rows without a
     ``doc_id`` take part in linking; a group of such rows only has a NULL
-    ``component_id``.
+    ``component_id``.  Where rows share a ``doc_id``, unrelated groups can have
+    equal component ids; ``group`` tells them apart, and ``text_hash`` the rows.
     """
-    marked = staged(docs.select("doc_id", _fingerprints(F.coalesce("text", F.lit(""))).alias("fingerprint")))
+    marked = staged(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _fingerprints(F.coalesce("text", F.lit(""))).alias("fingerprint")))
     distinct = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint")))
     rooted = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     first = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    groups = rooted.join(first, "root").select("fingerprint", "component_id")
+    groups = rooted.join(first, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
     return marked.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "group", "text_hash")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every landed document."""
-    return near_duplicate_groups(read_documents(spark, folder, "doc_id", "text"))
+    return near_duplicate_groups(read_documents(spark, folder, "doc_id", "text")).drop("group", "text_hash")
