@@ -34,10 +34,15 @@ def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and documents without an id."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """Keep the document with the smallest id of each near-duplicate group, and documents without an id.
+
+    Different texts under one id are different documents.
+    """
+    first = (near_duplicate_groups(docs).where("doc_id = component_id").groupBy("doc_id", "group")
+             .agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash"))
+    named = docs.withColumn("text_hash", F.xxhash64("text"))
+    kept = named.join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
