@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tidewater.functions.time import wall_clock
 from tidewater.operators.ordered import Running, prefix_aggregate
 from tidewater.plans.behavior import FIRST_SECOND, LAST_SECOND, behavior_etl
 from tidewater.plans.traffic import PAGE_LOAD, valid_traffic
@@ -81,10 +82,7 @@ def local_day_report(records: DataFrame, zone: str) -> DataFrame:
     ``new_visitors`` are users whose earliest record falls on the day;
     ``peak_hour`` has the most page loads, the earlier hour on ties.
     """
-    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(event_time as decimal(20, 0)) / 1000)")
-    local = F.when(F.col("event_time").between(FIRST_SECOND * 1000 - DAY_MS, LAST_SECOND * 1000 + DAY_MS),
-                   F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
-    facts = (records.withColumn("_local", local).where(F.year("_local").between(1, 9999))
+    facts = (records.withColumn("_local", wall_clock("event_time", zone)).where("_local is not null")
              .select(F.to_date("_local").alias("date"), "event_time", (F.col("event_id") == PAGE_LOAD).cast("int").alias("_load"),
                      F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("of")) for kind, value in (
                          ("hour", F.hour("_local")), ("user", F.col("user_id")), ("session", F.col("session_id")))])).alias("_fact"))
