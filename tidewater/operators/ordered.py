@@ -78,7 +78,12 @@ def with_order_bucket(df: DataFrame, order_cols: list[str], buckets: int | None
     assignment is a deterministic function of the row and survives task
     retries.  Otherwise the boundaries are picked from a sample of the full
     order, and the bucket is again a function of the row alone.
+
+    A bucket that ``df`` already has is kept: rows made from others, such as
+    the words of a line, may take over the bucket of their line.
     """
+    if BUCKET in df.columns:
+        return df
     n = buckets or default_bucket_count(df)
     value = _numeric_order_value(df, order_cols[0])
     if value is None:

@@ -151,11 +151,15 @@ def gap_sessions(df: DataFrame, key_cols: list[str], time: Column | str, gap: in
              .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                   *[(F.sum(f"_a_{n}") if kind == "sum" else F.count(f"_a_{n}")).alias(n)
                     for n, (_, kind) in aggregates.items()]))
-    order = Window.partitionBy(*key_cols).orderBy("_cell")
-    starts = cells.withColumn(
-        "_new", F.when(F.try_subtract(F.col("_first"), F.lag("_last").over(order)) <= gap, 0).otherwise(1))
-    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(*key_cols, "_session")
+    return (join_cells(cells, key_cols, gap).groupBy(*key_cols, "_session")
             .agg(F.min("_first").alias("session_first"), F.max("_last").alias("session_last"),
                  *[F.sum(n).cast("bigint").alias(n) for n in aggregates])
             .drop("_session"))
+
+
+def join_cells(cells: DataFrame, key_cols: list[str], gap: int) -> DataFrame:
+    """Number the sessions of each key (``_session``) from its cells: ``_cell``, and the times ``_first`` and ``_last`` in it."""
+    order = Window.partitionBy(*key_cols).orderBy("_cell")
+    starts = cells.withColumn(
+        "_new", F.when(F.try_subtract(F.col("_first"), F.lag("_last").over(order)) <= gap, 0).otherwise(1))
+    return starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.text import NON_WORD_RUN, SINGLE_SPACE, WHITESPACE_RUN, java_split, split_tokens
-from tidewater.operators.ordered import running_sum
+from tidewater.operators.ordered import BUCKET, running_sum, with_order_bucket
 from tidewater.sources.tables import read_table
 
 
@@ -55,9 +55,9 @@ def word_count_file(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def lower_words(lines: DataFrame) -> DataFrame:
-    """(doc_path, line_no, pos, word): lower-cased word tokens, empty ones dropped."""
-    return lines.select("doc_path", "line_no",
+def lower_words(lines: DataFrame, *keep: str) -> DataFrame:
+    """(doc_path, line_no, pos, word): lower-cased word tokens, empty ones dropped; ``keep`` names further columns."""
+    return lines.select("doc_path", "line_no", *keep,
                         F.posexplode(split_tokens(F.lower("line"), NON_WORD_RUN)).alias("pos", "word"))
 
 
@@ -71,9 +71,11 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
 
     Occurrences are ordered by file, line and position.  The most frequent
     word holds a large share of all occurrences, so the running count is
-    computed per (word, order bucket) and never in one task per word.
+    computed per (word, order bucket) and never in one task per word.  A line
+    finds its bucket before it is split, so its words need not.
     """
-    words = lower_words(text_lines(spark, folder))
+    lines = with_order_bucket(text_lines(spark, folder), ["doc_path", "line_no"])
+    words = lower_words(lines, BUCKET)
     out = running_sum(words, F.lit(1).cast("bigint"), ["word"], ["doc_path", "line_no", "pos"], "count")
     return out.select("doc_path", "line_no", F.col("pos").cast("int").alias("pos"), "word", "count")
 
