@@ -17,7 +17,7 @@ from bisect import bisect_left, insort
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import number_within, read_documents, staged
+from tidewater.llm.common import number_within, read_documents, staged, release_memory
 from tidewater.llm.tokens import vocabulary_path, word_encoder
 
 MAX_TOKENS = 2048
@@ -47,6 +47,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS,
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], pa.int32() if i == 1 else pa.int64()) for i in range(5)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+        del encode
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")

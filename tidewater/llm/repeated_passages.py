@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tidewater.llm.common import beside_others, read_documents
+from tidewater.llm.common import beside_others, read_documents, release_memory
 
 WINDOW = 20
 MINIMISER = 3
@@ -252,10 +252,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     ties.append(name[1])
                     texts.append((batch.column("text")[i].as_py() or "").encode())
                     held += len(texts[-1])
+        release_memory()
 
     def compare(table: pa.Table) -> pa.Table:
         known = [np.frombuffer(zstandard.decompress(runs), _RUN) for runs in table.column("repeats").drop_null().to_pylist()]
         runs = np.concatenate([*known, _repeats(*_unpacked(table.column("block").drop_null().to_pylist()))])
+        release_memory()
         return pa.table({"_id": runs["id"], "_tie": runs["tie"], "start": runs["start"].astype(np.int64), "windows": runs["windows"].astype(np.int64)})
 
     return (docs.mapInArrow(pack, "bucket int, block binary, repeats binary").groupBy("bucket")
