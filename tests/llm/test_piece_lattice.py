@@ -1,10 +1,12 @@
 """The lattice encoder against a plain Viterbi search and the library's own decoder."""
 
+import glob
 import os
 
 import sentencepiece
 
 from tidewater.llm import piece_lattice
+from tidewater.session import checkpoint_root
 
 #: Made-up texts with runs of spaces, odd letters, an emoji and nothing at all.
 TEXTS = [(1, "Low tide at  the quay"), (2, "größte Übung 東京 🙂\n\ttab"), (3, None), (4, ""), (5, " "), (6, "  a "), (1, "Low tide at  the quay"), (None, "abc" * 40)]
@@ -54,3 +56,16 @@ def test_ids_are_the_library_s(spark, data_dir):
     coded = piece_lattice.encode_documents(texts, piece_lattice.read_pieces(spark, path))
     found = {r.doc_id: r.ids for r in coded.collect()}
     assert {r.doc_id for r in texts.collect() if library.encode(r.text or "") != found[r.doc_id]} == set()
+
+
+def test_dictionaries_cover_few_rows(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.VOCABULARY)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    spark.range(12_000).selectExpr("id as doc_id", "concat('tide ', id) as text").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    folders = f"{checkpoint_root(spark).removeprefix('file:')}/words-*"
+    before = set(glob.glob(folders))
+    coded = piece_lattice.encode_stored(spark.read.parquet(str(tmp_path / "docs")), piece_lattice.read_pieces(spark, path))
+    assert all(r.ids == library.encode(f"tide {r.doc_id}") for r in coded.collect())
+    made, = set(glob.glob(folders)) - before
+    words = spark.read.parquet(made).groupBy("block").count().collect()
+    assert len(words) == 3 and max(r["count"] for r in words) <= 5_001

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyarrow import dataset
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import read_documents, staged
+from tidewater.llm.common import read_documents, release_memory, staged
 from tidewater.llm.token_files import store_of
 from tidewater.session import checkpoint_root
 
@@ -33,8 +33,9 @@ MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
 #: Score of a byte; any path of real pieces is better.
 BYTE_SCORE = -1e7
-#: Rows of a file that share one dictionary.
-BLOCK_ROWS = 50_000
+#: Rows of a file that share one dictionary.  A task holds one at a time and reads each block that it has rows of
+#: as a whole, so blocks are smaller than the share of a file that one task reads.
+BLOCK_ROWS = 5_000
 #: Rows in one batch of results.
 OUTPUT_ROWS = 1000
 #: Words end between letters and other characters, or, if some piece holds both, only at marks.
@@ -141,6 +142,8 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                     block, words = its_block, set()
                 words.update(split(text.as_py()))
         yield from named()
+        words = set()
+        release_memory()
 
     folder = f"{checkpoint_root(docs.sparkSession)}/words-{uuid.uuid4().hex}"
     words = placed.select("text", "block").mapInArrow(words_of_blocks, "word string, blocks array<bigint>")
@@ -173,6 +176,8 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                     ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], ["doc_id", "ids"])
                     texts, first = [], row
+        ids_of = {}
+        release_memory()
 
     return placed.mapInArrow(through_dictionary, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
