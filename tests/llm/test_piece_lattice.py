@@ -69,3 +69,25 @@ def test_dictionaries_cover_few_rows(spark, tmp_path):
     made, = set(glob.glob(folders)) - before
     words = spark.read.parquet(made).groupBy("block").count().collect()
     assert len(words) == 3 and max(r["count"] for r in words) <= 5_001
+
+
+def test_dictionaries_are_small(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.VOCABULARY)
+    # Made-up words without meaning, each in one row only.
+    spark.range(4000).selectExpr("id as doc_id", "translate(sha2(string(id), 512), '0123456789', 'ghijklmnop') as text").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    folders = f"{checkpoint_root(spark).removeprefix('file:')}/words-*"
+    before = set(glob.glob(folders))
+    coded = piece_lattice.encode_stored(spark.read.parquet(str(tmp_path / "docs")), piece_lattice.read_pieces(spark, path))
+    n_ids = coded.selectExpr("sum(size(ids))").first()[0]
+    made, = set(glob.glob(folders)) - before
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{made}/*/*.parquet")) < 2.2 * n_ids
+
+
+def test_large_vocabularies_and_those_without_bytes(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.VOCABULARY)
+    pieces, library = piece_lattice.read_pieces(spark, path), sentencepiece.SentencePieceProcessor(model_file=path)
+    docs = spark.createDataFrame(TEXTS[:2], "doc_id long, text string")
+    far = piece_lattice.encode_documents(docs, pieces.withColumn("id", pieces.id + 100_000))
+    assert {r.doc_id: r.ids for r in far.collect()} == {i: [100_000 + n for n in library.encode(t)] for i, t in TEXTS[:2]}
+    found = {r.doc_id: r.ids for r in piece_lattice.encode_documents(docs, pieces.where("byte is null")).collect()}
+    assert found.keys() == {1, 2} and found[1] == library.encode(TEXTS[0][1])

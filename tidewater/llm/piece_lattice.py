@@ -12,7 +12,8 @@ of their own are spelled in bytes.
 
 Documents never travel.  Each block of neighbouring rows in a file names its
 different words, the ids of these come back as the block's own dictionary in
-the shared folder, and the rows of the block are written out through it.
+the shared folder, and the rows of the block are written out through it.  The
+words themselves don't come back, as their pieces spell them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import dataset
+from pyarrow import compute, dataset
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.common import read_documents, release_memory, staged
@@ -122,8 +123,13 @@ def _split(pattern: str):
 def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """:func:`encode_documents` for a table read straight from Parquet files, without a copy of it."""
     import regex
-    fine = regex.compile(FINE_WORDS)
-    pattern = FINE_WORDS if all(fine.fullmatch(r.piece) for r in pieces.where("byte is null").select("piece").collect()) else COARSE_WORDS
+    fine, table = regex.compile(FINE_WORDS), pieces.select("id", "piece", "byte").collect()
+    pattern = FINE_WORDS if all(fine.fullmatch(r.piece) for r in table if r.byte is None) else COARSE_WORDS
+    spelling = {r.id: r.piece.encode() if r.byte is None else bytes([r.byte]) for r in table}
+    # An id takes two bytes where the vocabulary allows it.
+    width = 2 if max(spelling) < 1 << 16 else 4
+    # Without pieces for bytes, ids don't spell unknown characters.
+    named = [] if any(r.byte is not None for r in table) else ["word"]
     placed = docs.select("doc_id", "text", F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index div {BLOCK_ROWS})").alias("block"))
 
     def words_of_blocks(batches):
@@ -147,20 +153,28 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     folder = f"{checkpoint_root(docs.sparkSession)}/words-{uuid.uuid4().hex}"
     words = placed.select("text", "block").mapInArrow(words_of_blocks, "word string, blocks array<bigint>")
-    (encode_words(words, pieces).select("word", "ids", F.explode("blocks").alias("block"))
-     .repartition("block").write.partitionBy("block").parquet(folder))
+    packed = f"unhex(array_join(transform(ids, i -> substring(hex(i + {1 << 8 * width}L), 2)), '')) as ids"
+    # A block that several tasks read names its words several times.
+    (encode_words(words, pieces).selectExpr(*named, packed, "blocks").select(*named, "ids", F.explode(F.array_distinct("blocks")).alias("block"))
+     .repartition("block").write.partitionBy("block").parquet(folder, compression="zstd"))
 
-    def dictionary(path, store):
+    def dictionary(path, store, spelled):
         found = {}
         files = dataset.dataset(path, filesystem=store, format="parquet")
-        for part in files.to_batches(columns=["word", "ids"], batch_size=10_000, use_threads=False):
-            ids = part.column("ids")
-            raw, ends = ids.flatten().to_numpy().tobytes(), [0, *np.cumsum(ids.value_lengths().to_numpy() * 4).tolist()]
-            found.update((word, raw[a:b]) for word, a, b in zip(part.column("word").to_pylist(), ends, ends[1:]))
+        for part in files.to_batches(columns=[*named, "ids"], batch_size=10_000, use_threads=False):
+            ids = part.column("ids").to_pylist()
+            if named:
+                words = part.column("word")
+            else:
+                ends = np.cumsum([0, *map(len, ids)]) // width
+                parts = spelled.take(pa.array(np.frombuffer(b"".join(ids), f">u{width}").astype(np.int32)))
+                words = compute.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"").cast(pa.string())
+            found.update(zip(words.to_pylist(), ids))
         return found
 
     def through_dictionary(batches):
         store, root = store_of(folder)
+        spelled = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.binary())
         split, block, ids_of = _split(pattern), None, {}
         for batch in batches:
             texts, first = [], 0
@@ -168,12 +182,12 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                 words = split(text.as_py())
                 if words and its_block != block:
                     ids_of = None  # freed before the next one is read
-                    ids_of = dictionary(f"{root}/block={its_block}", store)
+                    ids_of = dictionary(f"{root}/block={its_block}", store, spelled)
                     block = its_block
                 texts.append(b"".join(map(ids_of.__getitem__, words)))
                 if row == len(batch) or len(texts) == OUTPUT_ROWS:
-                    offsets = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
-                    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+                    offsets = np.cumsum([0, *(len(t) // width for t in texts)]).astype(np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), f">u{width}").astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], ["doc_id", "ids"])
                     texts, first = [], row
         ids_of = {}
