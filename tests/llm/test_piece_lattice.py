@@ -3,6 +3,7 @@
 import glob
 import os
 
+import regex
 import sentencepiece
 
 from tidewater.llm import piece_lattice
@@ -83,6 +84,18 @@ def test_dictionaries_are_small(spark, tmp_path):
     assert sum(os.path.getsize(f) for f in glob.glob(f"{made}/*/*.parquet")) < 2.2 * n_ids
 
 
+def test_chunks_are_cut_into_the_words_of_the_text():
+    find = regex.compile(piece_lattice.FINE_WORDS).findall
+    # Made-up texts with odd spacing, a mark character and a zero character.
+    texts = ["low tide, at the quay", " a", "a ", "a  b,  c", " ", "a\u2581b", "a\0b c", "\n\tx1 y", "e\u0301te\u0301 \u6771\u4eac."]
+    for text in texts:
+        spaced = " " + text.replace(piece_lattice.MARK, " ")
+        chunks = piece_lattice._chunks(text)
+        assert "".join(chunks) == spaced and [w for c in chunks for w in find(c)] == find(spaced)
+    assert piece_lattice._chunks("low tide, at") == [" low", " tide,", " at"]
+    assert piece_lattice._chunks(None) == piece_lattice._chunks("") == []
+
+
 def test_large_vocabularies_and_those_without_bytes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.VOCABULARY)
     pieces, library = piece_lattice.read_pieces(spark, path), sentencepiece.SentencePieceProcessor(model_file=path)

@@ -10,7 +10,8 @@ numbers); the fold then merges in that order.  For other vocabularies it keeps
 the path with the highest sum of scores (Viterbi).  Characters without a piece
 of their own are spelled in bytes.
 
-Documents never travel.  Each block of neighbouring rows in a file names its
+Documents never travel.  They are cut at spaces, and only different chunks are
+cut further into words.  Each block of neighbouring rows in a file names its
 different words, the ids of these come back as the block's own dictionary in
 the shared folder, and the rows of the block are written out through it.  The
 words themselves don't come back, as their pieces spell them.
@@ -19,7 +20,9 @@ words themselves don't come back, as their pieces spell them.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +42,9 @@ BYTE_SCORE = -1e7
 BLOCK_ROWS = 5_000
 #: Rows in one batch of results.
 OUTPUT_ROWS = 1000
-#: Words end between letters and other characters, or, if some piece holds both, only at marks.
-FINE_WORDS = rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^{MARK}\p{{L}}\p{{M}}]+|{MARK}+"
-COARSE_WORDS = rf"{MARK}*[^{MARK}]+|{MARK}+"
+#: Words end between letters and other characters, or, if some piece holds both, only at spaces.
+FINE_WORDS = r" *[\p{L}\p{M}]+| *[^ \p{L}\p{M}]+| +"
+COARSE_WORDS = r" *[^ ]+| +"
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -61,16 +64,18 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     whole, first_byte = pieces.where("byte is null"), pieces.where("byte = 0").select("id").first()
     longest, merged = whole.agg(F.max(F.char_length("piece")), F.min(F.col("score") == F.floor("score"))).first()
     dealt = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = (words.repartition(dealt, "word").groupBy("word").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
-             .select("word", "blocks", F.explode(F.expr("sequence(0, char_length(word) - 1)")).alias("_start"))
-             .select("word", F.expr("if(_start = 0, blocks, null)").alias("blocks"), "_start",
+    # Groups are sorted by a number first, which is cheaper to compare than words.
+    by_word = ["_hash", "word"]
+    spans = (words.repartition(dealt, "word").withColumn("_hash", F.xxhash64("word")).groupBy(*by_word).agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
+             .select(*by_word, "blocks", F.explode(F.expr("sequence(0, char_length(word) - 1)")).alias("_start"))
+             .select(*by_word, F.expr("if(_start = 0, blocks, null)").alias("blocks"), "_start",
                      F.explode(F.expr(f"sequence(_start + 1, least(_start + {longest}, char_length(word)))")).alias("_end"))
              .withColumn("piece", F.expr("substring(word, _start + 1, _end - _start)")))
     # The piece table is as large as the vocabulary, whatever the corpus.
     edges = spans.join(F.broadcast(whole.select("piece", "id", "score")), "piece", "left").where("id is not null or _end = _start + 1")
     order = "struct(-score as cost, _start as start, _end as end, id)" if merged else "struct(_end as end, _start as start, id, score)"
-    lattice = edges.groupBy("word").agg(F.first(F.expr("if(_end = 1, blocks, null)"), ignorenulls=True).alias("blocks"),
-                                        F.sort_array(F.collect_list(F.expr(order))).alias("_edges"))
+    lattice = edges.groupBy(*by_word).agg(F.first(F.expr("if(_end = 1, blocks, null)"), ignorenulls=True).alias("blocks"),
+                                          F.sort_array(F.collect_list(F.expr(order))).alias("_edges"))
     letter = "encode(substring(word, e.end, 1), 'UTF-8')"
     spelled = f"""transform(sequence(1, octet_length({letter})), i -> cast(conv(hex(substring({letter}, i, 1)), 16, 10) as int) + {first_byte.id if first_byte else 0})"""
     ids = _merged_path(spelled) if merged else _best_path(letter, spelled, longest)
@@ -114,17 +119,21 @@ def _best_path(letter: str, spelled: str, longest: int) -> str:
         else paths end as {state}), paths -> {last}.ids)"""
 
 
-def _split(pattern: str):
-    import regex
-    find = regex.compile(pattern).findall
-    return lambda text: find(MARK + text.replace(" ", MARK)) if text else []
+def _chunks(text: str | None) -> list[str]:
+    """The text cut before its spaces, the first of which opens it; mark characters count as spaces."""
+    if not text:
+        return []
+    text = text.replace(MARK, " ")
+    if text[0] == " " or "  " in text or "\0" in text:
+        return re.findall(COARSE_WORDS, " " + text)
+    return (" " + text.replace(" ", "\0 ")).split("\0")
 
 
 def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """:func:`encode_documents` for a table read straight from Parquet files, without a copy of it."""
     import regex
     fine, table = regex.compile(FINE_WORDS), pieces.select("id", "piece", "byte").collect()
-    pattern = FINE_WORDS if all(fine.fullmatch(r.piece) for r in table if r.byte is None) else COARSE_WORDS
+    pattern = FINE_WORDS if all(fine.fullmatch(r.piece.replace(MARK, " ")) for r in table if r.byte is None) else COARSE_WORDS
     spelling = {r.id: r.piece.encode() if r.byte is None else bytes([r.byte]) for r in table}
     # An id takes two bytes where the vocabulary allows it.
     width = 2 if max(spelling) < 1 << 16 else 4
@@ -133,22 +142,30 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     placed = docs.select("doc_id", "text", F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index div {BLOCK_ROWS})").alias("block"))
 
     def words_of_blocks(batches):
-        split, block, words = _split(pattern), None, set()
+        split, block, chunks = regex.compile(pattern).findall, None, set()
 
         def named():
+            # Most chunks are one word; the others are cut once, however often they come.
+            words = set()
+            for chunk in chunks:
+                if chunk[1:].isalpha():
+                    words.add(chunk)
+                else:
+                    words.update(split(chunk))
             found = list(words)
             for at in range(0, len(found), 10_000):
                 part = found[at:at + 10_000]
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([[block]] * len(part), pa.list_(pa.int64()))], ["word", "blocks"])
+                marked = compute.replace_substring(pa.array(part, pa.string()), " ", MARK)
+                yield pa.RecordBatch.from_arrays([marked, pa.array([[block]] * len(part), pa.list_(pa.int64()))], ["word", "blocks"])
 
         for batch in batches:
             for text, its_block in zip(batch.column(0), batch.column(1).to_pylist()):
                 if its_block != block:
                     yield from named()
-                    block, words = its_block, set()
-                words.update(split(text.as_py()))
+                    block, chunks = its_block, set()
+                chunks.update(_chunks(text.as_py()))
         yield from named()
-        words = set()
+        chunks = set()
         release_memory()
 
     folder = f"{checkpoint_root(docs.sparkSession)}/words-{uuid.uuid4().hex}"
@@ -169,22 +186,24 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]) // width
                 parts = spelled.take(pa.array(np.frombuffer(b"".join(ids), f">u{width}").astype(np.int32)))
                 words = compute.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"").cast(pa.string())
-            found.update(zip(words.to_pylist(), ids))
+            found.update(zip(compute.replace_substring(words, MARK, " ").to_pylist(), ids))
         return found
 
     def through_dictionary(batches):
         store, root = store_of(folder)
         spelled = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.binary())
-        split, block, ids_of = _split(pattern), None, {}
+        split, block, ids_of = regex.compile(pattern).findall, None, {}
         for batch in batches:
             texts, first = [], 0
             for row, (text, its_block) in enumerate(zip(batch.column(1), batch.column(2).to_pylist()), 1):
-                words = split(text.as_py())
-                if words and its_block != block:
+                chunks = _chunks(text.as_py())
+                if chunks and its_block != block:
                     ids_of = None  # freed before the next one is read
                     ids_of = dictionary(f"{root}/block={its_block}", store, spelled)
                     block = its_block
-                texts.append(b"".join(map(ids_of.__getitem__, words)))
+                for chunk in filterfalse(ids_of.__contains__, chunks):
+                    ids_of[chunk] = b"".join(map(ids_of.__getitem__, split(chunk)))
+                texts.append(b"".join(map(ids_of.__getitem__, chunks)))
                 if row == len(batch) or len(texts) == OUTPUT_ROWS:
                     offsets = np.cumsum([0, *(len(t) // width for t in texts)]).astype(np.int32)
                     ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), f">u{width}").astype(np.int32)))
@@ -207,11 +226,14 @@ def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def decode(coded: DataFrame, pieces: DataFrame, ids: str = "ids", name: str = "text") -> DataFrame:
     """Add the text of an id array: pieces joined, bytes read as UTF-8, marks turned back into spaces."""
-    rows = pieces.orderBy("id").collect()
-    spelled = {r.id: (f"{r.byte:02X}" if r.byte is not None else r.piece.encode().hex().upper()) for r in rows}
-    table = F.split(F.lit(",".join(spelled.get(i, "") for i in range(max(spelled) + 1))), ",")
-    joined = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")), "UTF-8")
-    return coded.withColumn(name, F.substring(F.replace(joined, F.lit(MARK), F.lit(" ")), 2, 1 << 30))
+    rows = pieces.collect()
+    # Each byte is one Latin-1 character until all are joined; the separator is none of these.
+    spelled = {r.id: (r.piece.replace(MARK, " ").encode() if r.byte is None else bytes([r.byte])).decode("latin-1") for r in rows}
+    table = F.split(F.lit("\u0100".join(spelled.get(i, "") for i in range(max(spelled) + 1))), "\u0100")
+    joined = F.decode(F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1"), "UTF-8")
+    if all(r.piece != MARK for r in rows):  # marks may be spelled in bytes
+        joined = F.replace(joined, F.lit(MARK), F.lit(" "))
+    return coded.withColumn(name, F.substring(joined, 2, 1 << 30))
 
 
 def piece_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
