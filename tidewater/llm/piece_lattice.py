@@ -22,7 +22,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -175,8 +174,21 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     (encode_words(words, pieces).selectExpr(*named, packed, "blocks").select(*named, "ids", F.explode(F.array_distinct("blocks")).alias("block"))
      .repartition("block").write.partitionBy("block").parquet(folder, compression="zstd"))
 
+    class Dictionary(dict):
+        """Ids of words, and of chunks of several words once they were asked for."""
+
+        def __init__(self):
+            self.split = regex.compile(pattern).findall
+
+        def __missing__(self, chunk):
+            words = self.split(chunk)
+            if words == [chunk]:
+                raise KeyError(chunk)
+            ids = self[chunk] = b"".join(map(self.__getitem__, words))
+            return ids
+
     def dictionary(path, store, spelled):
-        found = {}
+        found = Dictionary()
         files = dataset.dataset(path, filesystem=store, format="parquet")
         for part in files.to_batches(columns=[*named, "ids"], batch_size=10_000, use_threads=False):
             ids = part.column("ids").to_pylist()
@@ -192,7 +204,7 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     def through_dictionary(batches):
         store, root = store_of(folder)
         spelled = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.binary())
-        split, block, ids_of = regex.compile(pattern).findall, None, {}
+        block, ids_of = None, {}
         for batch in batches:
             texts, first = [], 0
             for row, (text, its_block) in enumerate(zip(batch.column(1), batch.column(2).to_pylist()), 1):
@@ -201,8 +213,6 @@ def encode_stored(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                     ids_of = None  # freed before the next one is read
                     ids_of = dictionary(f"{root}/block={its_block}", store, spelled)
                     block = its_block
-                for chunk in filterfalse(ids_of.__contains__, chunks):
-                    ids_of[chunk] = b"".join(map(ids_of.__getitem__, split(chunk)))
                 texts.append(b"".join(map(ids_of.__getitem__, chunks)))
                 if row == len(batch) or len(texts) == OUTPUT_ROWS:
                     offsets = np.cumsum([0, *(len(t) // width for t in texts)]).astype(np.int32)
